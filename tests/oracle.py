@@ -37,6 +37,17 @@ def rows(df: pd.DataFrame, columns, digits=6):
     return sorted(out, key=repr)
 
 
+def _missing(v) -> bool:
+    if v is None:
+        return True
+    if isinstance(v, (str, list, tuple, dict)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def assert_same(spark_df, expected: pd.DataFrame, key, rel=1e-6):
     """Rows must match on ``key``; numbers agree to a relative tolerance."""
     got = spark_df.toPandas()
@@ -46,8 +57,8 @@ def assert_same(spark_df, expected: pd.DataFrame, key, rel=1e-6):
     e = expected.sort_values(list(key)).reset_index(drop=True)
     for c in got.columns:
         for i, (a, b) in enumerate(zip(g[c], e[c])):
-            a_missing = a is None or (isinstance(a, float) and math.isnan(a))
-            b_missing = b is None or (isinstance(b, float) and math.isnan(b)) or (not isinstance(b, str) and pd.isna(b))
+            a_missing = _missing(a)
+            b_missing = _missing(b)
             if a_missing or b_missing:
                 assert a_missing and b_missing, (c, i, a, b, g.loc[i, list(key)].tolist())
             elif isinstance(a, float) or isinstance(b, float):

@@ -16,3 +16,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's functions inside the tasks that use them, so executors run
+    # the Arrow UDFs without the package being installed there.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

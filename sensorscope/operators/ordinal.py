@@ -24,11 +24,12 @@ def _as_sort(c) -> Column:
 
 
 def with_ordinal(df: DataFrame, order, group=(), name: str = "position", base: int = 1,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
     """Add ``name``: ``base``, ``base + 1``, ... in ``order`` (within each ``group``).
 
     ``order`` items are column names (ascending, NULL last) or sort expressions.
     Rows equal in every order column get consecutive numbers in an unspecified order.
+    ``max_groups`` (when the caller knows it) bounds the offset table without a count.
     """
     group = list(group)
     spark = df.sparkSession
@@ -44,7 +45,8 @@ def with_ordinal(df: DataFrame, order, group=(), name: str = "position", base: i
     if group:
         before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = join_small(tagged, chunks.select("_pid", *group, "_start", "_first"), on=["_pid", *group])
+    known = n + (max_groups if group else 0) if (max_groups is not None or not group) else None
+    out = join_small(tagged, chunks.select("_pid", *group, "_start", "_first"), on=["_pid", *group], known_rows=known)
     return out.withColumn(name, F.col("_start") + F.col("_mid") - F.col("_first") + F.lit(base)).drop(
         "_pid", "_mid", "_start", "_first"
     )

@@ -137,7 +137,12 @@ def box_stats(long: DataFrame, keys) -> DataFrame:
     quartile itself if that value falls inside the box; outliers lie strictly outside.
     """
     keys = list(keys)
-    counts = value_counts(long, keys)
+    return box_stats_from_counts(value_counts(long, keys), keys)
+
+
+def box_stats_from_counts(counts: DataFrame, keys) -> DataFrame:
+    """:func:`box_stats` from a ``(keys..., value, cnt)`` table of present values."""
+    keys = list(keys)
     quart = counts.groupBy(*keys).agg(
         F.sum("cnt").alias("n"),
         F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("_q"),

@@ -104,3 +104,34 @@ def approx_profile(df: DataFrame, variables, by=(), accuracy: int = 10_000) -> D
         F.min("value").alias("Min"), F.max("value").alias("Max"), q.alias("_q"),
     ).select(*by, "variable", "n", "Mean", "Variance", "Min", "Max",
              F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("Median"), F.col("_q")[2].alias("q3"))
+
+
+def profile_from_counts(counts: DataFrame, by=()) -> DataFrame:
+    """The nine statistics from a ``(by..., variable, value, count)`` table.
+
+    Central moments are summed around the exact mean in a second pass over the
+    distinct values, which keeps them as stable as Spark's row-wise moments.
+    Used where only counts are kept, such as the state of a streaming profile.
+    """
+    by = list(by)
+    keys = [*by, "variable"]
+    top = F.max(F.struct(F.col("count"), (-F.col("value")).alias("neg")))
+    first = counts.groupBy(*keys).agg(
+        F.sum("count").alias("n"), (F.sum(F.col("count") * F.col("value")) / F.sum("count")).alias("Mean"),
+        F.min("value").alias("Min"), F.max("value").alias("Max"), (-top["neg"]).alias("Mode"),
+        F.percentile(F.col("value"), F.lit(0.5), F.col("count")).alias("Median"),
+    )
+    dev = F.col("value") - F.col("Mean")
+    central = counts.join(first.select(*keys, "Mean"), keys).groupBy(*keys).agg(
+        F.sum(F.col("count") * dev * dev).alias("m2"), F.sum(F.col("count") * dev * dev * dev).alias("m3"),
+        F.sum(F.col("count") * dev * dev * dev * dev).alias("m4"),
+    )
+    out = first.join(central, keys)
+    n = F.col("n").cast("double")
+    g1 = F.when(F.col("m2") > 0, F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5))
+    g2 = F.when(F.col("m2") > 0, n * F.col("m4") / (F.col("m2") * F.col("m2")) - 3)
+    return out.select(
+        *keys, "Mean", F.when(n > 1, F.col("m2") / (n - 1)).alias("Variance"),
+        corrected_kurtosis(g2, F.col("n")).alias("Kurtosis"), corrected_skewness(g1, F.col("n")).alias("Skewness"),
+        "Mode", "Median", (F.col("Max") - F.col("Min")).alias("Range"), "Min", "Max",
+    )

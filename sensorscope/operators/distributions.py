@@ -164,6 +164,30 @@ def box_stats_from_counts(counts: DataFrame, keys) -> DataFrame:
     )
 
 
+def approx_box_stats(long: DataFrame, keys, accuracy: int = 10_000) -> DataFrame:
+    """``(keys..., n, q1, median, q3, n_outliers)`` with sketched quartiles.
+
+    ``percentile_approx`` merges a bounded sketch per group on the map side, so a
+    week holding a large share of the rows never has to be sorted in one task.  Each
+    quartile is a value of the group whose rank is within ``n / accuracy`` of the
+    exact one; ``n`` is exact and outliers are counted against the returned quartiles
+    in a second pass that joins the (small) per-group fences back to the values.
+    """
+    keys = list(keys)
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    quart = long.groupBy(*keys).agg(F.count("value").alias("n"), q.alias("_q")).select(
+        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    )
+    outside = (F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high"))
+    counted = join_small(long.select(*keys, "value"), fences(quart, keys), keys).groupBy(*keys).agg(
+        F.sum(F.when(outside, 1).otherwise(0)).alias("n_outliers")
+    )
+    return quart.join(counted, keys).select(
+        *keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
+        F.col("n_outliers").cast("bigint").alias("n_outliers"),
+    )
+
+
 def fences(box: DataFrame, keys) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return box.select(*keys, (F.col("q1") - 1.5 * iqr).alias("fence_low"), (F.col("q3") + 1.5 * iqr).alias("fence_high"))

@@ -71,6 +71,11 @@ def weekly_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"])
 
 
+def approx_weekly_box_stats(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Weekly quartiles with bounded rank error, for tables too large for exact percentiles."""
+    return D.approx_box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"], accuracy)
+
+
 def weekly_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every reading beyond its week's box-plot fences."""
     keys = ["dataset", "variable", "week"]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorscope.context import output_path
 from sensorscope.operators.profile import approx_profile, profile
+from sensorscope.plans.cleaning import TYPED_SHEET_ROWS_SQL, clean_workbook_readings
 from sensorscope.sources.sinks import write_stats
-from sensorscope.sources.tables import DATASETS, double_columns, load_dataset, read_table
+from sensorscope.sources.tables import DATASETS, WQ_READINGS, double_columns, load_dataset, read_table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +68,12 @@ def profile_datasets(spark: SparkSession, source_dir: str, datasets=("water_qual
     return out
 
 
+def raw_workbooks_to_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean every delivered workbook, store the cleaned table, then profile and store its readings."""
+    cleaned = clean_workbook_readings(spark, source_dir)
+    return profile_table(cleaned, "cleaned_workbooks", WQ_READINGS)
+
+
 def approx_variable_profile(spark: SparkSession, source_dir: str, datasets=("water_quality", "sru")) -> DataFrame:
     """Exact moments and extremes with sketched quartiles, for tables too large for exact medians."""
     blocks = []
@@ -79,12 +86,14 @@ def approx_variable_profile(spark: SparkSession, source_dir: str, datasets=("wat
     return out
 
 
-# DuckDB SQL stating what variable_profile returns for the water-quality table.
-VARIABLE_PROFILE_SQL = """
-WITH long AS (
+def _profile_sql(source: str, columns) -> str:
+    """DuckDB CTEs and SELECT of the nine statistics of ``columns`` of relation ``source``."""
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"""
+long AS (
   SELECT variable, value FROM (
-    UNPIVOT (SELECT "ph", "Temp", "Cond", "DO", "Turbidity", "NO3" FROM wq_readings)
-    ON "ph", "Temp", "Cond", "DO", "Turbidity", "NO3" INTO NAME variable VALUE value)
+    UNPIVOT (SELECT {cols} FROM {source})
+    ON {cols} INTO NAME variable VALUE value)
   WHERE NOT isnan(value)
 ),
 m AS (
@@ -100,3 +109,15 @@ SELECT m.variable AS variable, mean AS "Mean", var AS "Variance", kurt AS "Kurto
        c.value AS "Mode", med AS "Median", mx - mn AS "Range", mn AS "Min", mx AS "Max"
 FROM m JOIN c ON c.variable = m.variable AND c.rn = 1
 """
+
+
+# DuckDB SQL stating what variable_profile returns for the water-quality table.
+VARIABLE_PROFILE_SQL = "WITH " + _profile_sql("wq_readings", ("ph", "Temp", "Cond", "DO", "Turbidity", "NO3"))
+
+# DuckDB SQL of raw_workbooks_to_profile: the cleaning rule, then the same statistics.
+RAW_WORKBOOKS_TO_PROFILE_SQL = TYPED_SHEET_ROWS_SQL + """,
+cleaned AS (
+  SELECT "ph", "Temp", "Cond", "DO", "Turbidity" FROM typed
+  WHERE ts IS NOT NULL AND "ph" IS NOT NULL AND "Temp" IS NOT NULL AND "Cond" IS NOT NULL
+    AND "DO" IS NOT NULL AND "Turbidity" IS NOT NULL
+),""" + _profile_sql("cleaned", WQ_READINGS)

@@ -85,3 +85,42 @@ def test_empty_columns_and_validation(spark, odd_dir):
     assert ("water_quality", "NO3") in empty
     checks = {(r.dataset, r.check_name): r.passed for r in distributions.validate_readings_table(spark, odd_dir).collect()}
     assert checks[("sru", "time_column")] and checks[("water_quality", "numeric_data")]
+
+
+def _rank_range(sorted_values, v):
+    """1-based lowest and highest rank that value ``v`` occupies in ``sorted_values``."""
+    lo = int(np.searchsorted(sorted_values, v, side="left")) + 1
+    hi = int(np.searchsorted(sorted_values, v, side="right"))
+    return lo, hi
+
+
+def test_approx_box_stats_rank_error_and_consistent_outliers(spark):
+    rng = np.random.default_rng(3)
+    groups = {
+        "hot": np.round(rng.lognormal(0, 1, 60_000), 3),  # one group holding most rows
+        "ties": np.repeat([1.0, 2.0, 2.0, 7.0], 500),
+        "small": np.array([5.0, 1.0, 9.0, 3.0, 100.0]),
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "variable string, value double").repartition(8)
+    got = {r.variable: r for r in D.approx_box_stats(df, ["variable"], accuracy=1000).collect()}
+    for g, vals in groups.items():
+        s = np.sort(vals)
+        n = len(s)
+        r = got[g]
+        assert r.n == n
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert q in set(s.tolist())
+            lo, hi = _rank_range(s, q)
+            exact = p * (n - 1) + 1
+            assert lo - max(0.01 * n, 1) <= exact <= hi + max(0.01 * n, 1), (g, p, q, lo, hi, exact)
+        iqr = r.q3 - r.q1
+        assert r.n_outliers == int(((s < r.q1 - 1.5 * iqr) | (s > r.q3 + 1.5 * iqr)).sum())
+
+
+def test_approx_weekly_box_stats_groups_match_exact(spark, odd_dir):
+    exact = {(r.dataset, r.variable, r.week): r for r in distributions.weekly_box_stats(spark, odd_dir).collect()}
+    approx = {(r.dataset, r.variable, r.week): r for r in distributions.approx_weekly_box_stats(spark, odd_dir).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(approx[k].n == exact[k].n for k in exact)
+    assert approx and all(a.q1 <= a.median <= a.q3 for a in approx.values())

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorscope.operators import mutual_info as M
 from sensorscope.plans import mutual_information as MI
@@ -69,3 +70,23 @@ def test_noise_control(spark):
     assert all(r.mi < 0.06 for r in rows if "noise" in (r.var_x, r.var_y) and r.var_x != r.var_y)
     draws = MI.add_noise(df).select("noise").toPandas()["noise"]
     assert abs(draws.mean()) < 4 / math.sqrt(len(draws)) and abs(draws.var() - 1) < 6 / math.sqrt(len(draws))
+
+
+def test_noise_control_column_laws_and_reproducibility(spark, sf001):
+    from sensorscope.plans.mutual_information import noise_control_column
+
+    noise = noise_control_column(spark, sf001)
+    readings = spark.read.parquet(f"{sf001}/sru_readings.parquet")
+    joined = readings.join(noise, ["run", "Timestamp"])
+    n = readings.count()
+    stats = joined.agg(F.count("noise").alias("n"), F.avg("noise").alias("m"), F.var_pop("noise").alias("v"),
+                       F.sum(F.isnan("noise").cast("int")).alias("nan")).first()
+    assert stats.n == n == noise.count() and stats.nan == 0
+    assert abs(stats.m) < 4 / math.sqrt(n) and abs(stats.v - 1) < 6 / math.sqrt(n)
+    for v in ("FT501", "AI508", "TI516"):
+        present = joined.where(F.col(v).isNotNull() & ~F.isnan(v))
+        m = present.count()
+        r = present.select(F.corr(v, "noise")).first()[0]
+        assert m > 100 and abs(r) < 4 / math.sqrt(m)
+    again = noise_control_column(spark, sf001).repartition(5, "run").withColumnRenamed("noise", "again")
+    assert noise.join(again, ["run", "Timestamp"]).where(F.col("noise") != F.col("again")).count() == 0

@@ -44,3 +44,9 @@ def test_variable_profile_matches_sql(spark, sf001):
 def test_profile_datasets_skips_bad_input(spark, sf001):
     got = profiling.profile_datasets(spark, sf001, datasets=("water_quality", "no_such_dataset", "sru_untimed"))
     assert {r.dataset for r in got.select("dataset").distinct().collect()} == {"water_quality", "sru_untimed"}
+
+
+def test_raw_workbooks_to_profile_matches_sql(spark, odd_dir):
+    got = profiling.raw_workbooks_to_profile(spark, odd_dir)
+    expected = duck(profiling.RAW_WORKBOOKS_TO_PROFILE_SQL, odd_dir)
+    assert_same(got, expected, ["variable"], rel=1e-6)

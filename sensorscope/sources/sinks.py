@@ -1,40 +1,66 @@
-"""Writers for cleaned tables, statistics tables and CSV exports."""
+"""Writers for cleaned tables, statistics tables and CSV exports.
+
+Every store goes to a new folder ``<path>/run-<UTC time>-<id>``, written with
+``mode("error")``: a run never replaces or removes what an earlier run stored, and
+the DataFrame a job returns keeps reading its own run even if the job runs again.
+The run folders sort by time, so the latest is the last one listed.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Store ``df`` as Parquet, replacing earlier output, and return the stored table."""
-    writer = df.write.mode("overwrite")
+def run_folder() -> str:
+    """A new, time-ordered folder name for one store."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _run_path(path: str, run: str | None) -> str:
+    return f"{path.rstrip('/')}/{run or run_folder()}"
+
+
+def write_table(df: DataFrame, path: str, partition_by=None, run: str | None = None) -> DataFrame:
+    """Store ``df`` as Parquet in a new run folder below ``path`` and return the stored table."""
+    target = _run_path(path, run)
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
-def write_csv(df: DataFrame, path: str, partition_by=None) -> None:
-    """CSV with a header row and no index column; times as ``yyyy-MM-dd HH:mm:ss``."""
+def write_csv(df: DataFrame, path: str, partition_by=None, run: str | None = None) -> str:
+    """CSV with a header row and no index column in a new run folder; returns that folder.
+
+    Times are written as ``yyyy-MM-dd HH:mm:ss``.
+    """
+    target = _run_path(path, run)
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("error")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("timestampFormat", CSV_TIME_FORMAT)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    writer.csv(target)
+    return target
 
 
 def write_stats(df: DataFrame, path: str) -> DataFrame:
     """Store a statistics table (one row per variable, ``variable`` first).
 
-    It is kept as Parquet for typed reuse and as a single CSV file for people; both
-    are small, so the CSV goes through one task.
+    One run folder holds it as Parquet for typed reuse and as a single CSV file for
+    people; both are small, so the CSV goes through one task.
     """
-    stored = write_table(df, f"{path}/parquet")
-    write_csv(stored.coalesce(1), f"{path}/csv")
+    run = run_folder()
+    stored = write_table(df, f"{path}/parquet", run=run)
+    write_csv(stored.coalesce(1), f"{path}/csv", run=run)
     return stored

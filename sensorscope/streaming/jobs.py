@@ -5,22 +5,29 @@ the source folder, so a stopped job resumes where it stopped:
 
 * Structured Streaming jobs read the tables as file streams and run with an
   ``availableNow`` trigger (drain what has arrived, then stop).  Their
-  ``foreachBatch`` sinks write each micro-batch to a folder named after the batch
-  id with overwrite, so a batch replayed after a failure replaces its own output
-  instead of adding a copy.
+  ``foreachBatch`` sinks write each micro-batch to ``batch=<id>/attempt=<start>``
+  with ``mode("error")``; nothing stored is ever replaced or removed.  A batch
+  replayed after a failure reads the same input offsets, so readers keep only the
+  last attempt of each batch and never see a copy.
 * Stateful jobs keep value counts in the state store (complete output mode); the
-  exact statistics are recomputed from those counts after each batch.
+  exact statistics are recomputed from those counts after each batch, and the
+  latest batch's table is the current one.
+* Jobs that revise earlier output (weekly outlier flags, per-file time axes) store
+  the revised groups with the batch that touched them; readers take, for each
+  group, the output of the last batch that touched it.
 * Late rows are never dropped: no watermark limits the state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorscope.context import output_path
+from sensorscope.context import join_small, output_path
 from sensorscope.functions.parsing import clean_double
 from sensorscope.functions.timestamps import week_label
 from sensorscope.operators import cleaning as C
@@ -60,27 +67,53 @@ def drain(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Idempotent per-batch output: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+def attempt_id() -> str:
+    """A time-ordered id for one start of a streaming or incremental job."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+def write_batch(df: DataFrame, root: str, batch_id: int, attempt: str) -> None:
+    """Store one batch's output in its own new folder; a replay gets another attempt folder."""
+    df.write.mode("error").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(root)
-    except Exception:  # no batch has produced output yet
+        return spark.read.option("basePath", root).parquet(root).withColumn("attempt", F.col("attempt").cast("string"))
+    except Exception:  # nothing stored yet
+        return None
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows of every stored batch, each batch taken from its last attempt only."""
+    stored = _stored(spark, root)
+    if stored is None:
         return spark.createDataFrame([], schema)
+    last = stored.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return join_small(stored, last, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
+def read_latest(spark: SparkSession, root: str, touched_root: str, key: str, schema) -> DataFrame:
+    """For each ``key`` value, the rows stored by the last batch (last attempt) that touched it."""
+    stored, touched = _stored(spark, root), _stored(spark, touched_root)
+    if stored is None or touched is None:
+        return spark.createDataFrame([], schema)
+    last = touched.groupBy(key).agg(F.max(F.struct("batch", "attempt")).alias("_m")).select(
+        key, F.col("_m.batch").alias("batch"), F.col("_m.attempt").alias("attempt")
+    )
+    return stored.join(last, [key, "batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def stream_workbook_cleaning(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Clean sheet rows as they arrive; append clean rows and quarantine rejected ones."""
     base = job_dir(spark, "workbook_cleaning", source_dir)
     rows = stream_table(spark, source_dir, "wq_sheet_rows", max_files)
+    attempt = attempt_id()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(C.clean_rows(batch), f"{base}/cleaned", batch_id)
-        write_batch(C.rejected_rows(batch), f"{base}/rejected", batch_id)
+        write_batch(C.clean_rows(batch), f"{base}/cleaned", batch_id, attempt)
+        write_batch(C.rejected_rows(batch), f"{base}/rejected", batch_id, attempt)
         batch.unpersist()
 
     drain(rows.writeStream.foreachBatch(handle), f"{base}/checkpoint")
@@ -92,12 +125,13 @@ def stream_csv_ingest(spark: SparkSession, source_dir: str, max_files: int | Non
     """Parse CSV files as they land (each file whole); keep malformed lines and processed paths."""
     base = job_dir(spark, "csv_ingest", source_dir)
     lines = stream_table(spark, source_dir, "csv_text_lines", max_files)
+    attempt = attempt_id()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(L.typed_lines(batch), f"{base}/readings", batch_id)
-        write_batch(L.malformed_lines(batch), f"{base}/malformed", batch_id)
-        write_batch(batch.select("path").distinct(), f"{base}/files", batch_id)
+        write_batch(L.typed_lines(batch), f"{base}/readings", batch_id, attempt)
+        write_batch(L.malformed_lines(batch), f"{base}/malformed", batch_id, attempt)
+        write_batch(batch.select("path").distinct(), f"{base}/files", batch_id, attempt)
         batch.unpersist()
 
     drain(lines.writeStream.foreachBatch(handle), f"{base}/checkpoint")
@@ -108,12 +142,15 @@ def stream_csv_ingest(spark: SparkSession, source_dir: str, max_files: int | Non
 def _stats_from_state(spark, source_dir, job, long_stream, keys, compute):
     base = job_dir(spark, job, source_dir)
     counts = long_stream.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count"))
+    attempt = attempt_id()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        compute(batch).write.mode("overwrite").parquet(f"{base}/stats")
+        write_batch(compute(batch), f"{base}/stats", batch_id, attempt)
 
     drain(counts.writeStream.outputMode("complete").foreachBatch(handle), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/stats")
+    stored = _stored(spark, f"{base}/stats")
+    last = stored.agg(F.max(F.struct("batch", "attempt")).alias("m")).first()["m"]
+    return stored.where((F.col("batch") == last["batch"]) & (F.col("attempt") == last["attempt"])).drop("batch", "attempt")
 
 
 def stream_variable_profile(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -137,9 +174,10 @@ def stream_weekly_box_stats(spark: SparkSession, source_dir: str, max_files: int
 def stream_weekly_outliers(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Flag readings beyond their week's fences as readings arrive, revising weeks that change.
 
-    Each batch appends its readings to a store; the weeks it touched get new fences
-    from all their stored readings, and their flags are rewritten (dynamic partition
-    overwrite by week), which withdraws flags that no longer hold.
+    Each batch adds its readings to a store; the weeks it touched get new fences from
+    all their stored readings and their flags are stored with the batch.  A week's
+    current flags are those of the last batch that touched it, which withdraws flags
+    that no longer hold.
     """
     base = job_dir(spark, "weekly_outliers", source_dir)
     df = stream_table(spark, source_dir, "wq_readings", max_files).where(F.col(TIME_COLUMN).isNotNull())
@@ -147,24 +185,26 @@ def stream_weekly_outliers(spark: SparkSession, source_dir: str, max_files: int
     long = to_long(df.withColumn("week", week_label(TIME_COLUMN)).withColumnRenamed("station", "series"),
                    ["series", TIME_COLUMN, "week"], variables)
     keys = ["variable", "week"]
+    attempt = attempt_id()
+    schema = long.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/readings", batch_id)
-        stored = spark.read.parquet(f"{base}/readings").drop("batch")
+        write_batch(batch, f"{base}/readings", batch_id, attempt)
+        stored = read_batches(spark, f"{base}/readings", schema)
         weeks = batch.select("week").distinct()
         touched = stored.join(weeks, "week", "left_semi")
         counts = touched.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
         f = fences(box_stats_from_counts(counts, keys), keys)
         flagged = touched.join(f, keys).where((F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high")))
-        (flagged.select("series", TIME_COLUMN, "variable", "value", "fence_low", "fence_high", "week")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week")
-         .parquet(f"{base}/outliers"))
+        flags = flagged.select("series", TIME_COLUMN, "variable", "value", "fence_low", "fence_high", "week")
+        write_batch(flags, f"{base}/outliers", batch_id, attempt)
+        write_batch(weeks, f"{base}/weeks", batch_id, attempt)
 
     drain(long.writeStream.foreachBatch(handle), f"{base}/checkpoint")
-    try:
-        out = spark.read.parquet(f"{base}/outliers")
-    except Exception:  # no outlier in any week
-        return spark.createDataFrame([], "series string, Timestamp timestamp_ntz, variable string, week string, value double, fence_low double, fence_high double")
+    out = read_latest(
+        spark, f"{base}/outliers", f"{base}/weeks", "week",
+        "series string, Timestamp timestamp_ntz, variable string, value double, fence_low double, fence_high double, week string",
+    )
     return out.select("series", TIME_COLUMN, "variable", "week", "value", "fence_low", "fence_high")
 
 
@@ -172,23 +212,26 @@ def stream_add_minute_timestamps(spark: SparkSession, source_dir: str, max_files
     """Assign the one-minute axis to untimed rows as they arrive, file by file.
 
     Rows are stored per batch; the files a batch touched are renumbered from all
-    their stored rows, and their output partitions are replaced.
+    their stored rows, and a file's current axis is that of the last batch touching it.
     """
     base = job_dir(spark, "add_minute_timestamps", source_dir)
     rows = stream_table(spark, source_dir, "sru_raw_rows", max_files)
+    attempt = attempt_id()
+    schema = rows.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/rows", batch_id)
-        stored = spark.read.parquet(f"{base}/rows").drop("batch")
+        write_batch(batch, f"{base}/rows", batch_id, attempt)
+        stored = read_batches(spark, f"{base}/rows", schema)
         files = batch.select("source_file").distinct()
         touched = stored.join(files, "source_file", "left_semi")
         timed = add_time_axis(touched, "source_file", "line_no")
-        (timed.select("line_no", TIME_COLUMN, *SRU_VARIABLES, "source_file")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-         .parquet(f"{base}/timed"))
+        write_batch(timed.select("line_no", TIME_COLUMN, *SRU_VARIABLES, "source_file"), f"{base}/timed", batch_id, attempt)
+        write_batch(files, f"{base}/files", batch_id, attempt)
 
     drain(rows.writeStream.foreachBatch(handle), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/timed").select("source_file", "line_no", TIME_COLUMN, *SRU_VARIABLES)
+    schema_out = "line_no bigint, Timestamp timestamp_ntz, " + ", ".join(f"{v} double" for v in SRU_VARIABLES) + ", source_file string"
+    out = read_latest(spark, f"{base}/timed", f"{base}/files", "source_file", schema_out)
+    return out.select("source_file", "line_no", TIME_COLUMN, *SRU_VARIABLES)
 
 
 def incremental_workbook_ingest(spark: SparkSession, source_dir: str, deliveries_per_run: int | None = None,
@@ -196,10 +239,11 @@ def incremental_workbook_ingest(spark: SparkSession, source_dir: str, deliveries
     """Clean newly delivered workbooks in arrival order, resumable without loss or repeats.
 
     Deliveries not yet in the ledger are taken in ``delivered_at`` order (ties by
-    ``delivery_id``) in chunks.  A chunk's cleaned rows go to a folder named after
-    its first and last delivery, written with overwrite; only then are the chunk's
-    deliveries and their audit rows added to the ledger.  A stop between the two
-    steps leaves the same chunk pending, so the rerun overwrites the same folder.
+    ``delivery_id``) in chunks.  A chunk's cleaned rows go to a new folder named after
+    its first and last delivery and this run's attempt; only then are the chunk's
+    deliveries, their audit rows and the attempt added to the ledger.  A stop between
+    the two steps leaves the chunk pending; the rerun writes it under a new attempt,
+    and only attempts recorded in the ledger are read.
     ``deliveries_per_run`` limits one run (the rest waits for the next run).
     """
     base = job_dir(spark, "incremental_workbook_ingest", source_dir)
@@ -215,21 +259,23 @@ def incremental_workbook_ingest(spark: SparkSession, source_dir: str, deliveries
     todo = [(r.delivery_id, r.delivered_at) for r in pending.collect()]
     if deliveries_per_run is not None:
         todo = todo[:deliveries_per_run]
+    attempt = attempt_id()
     for start in range(0, len(todo), chunk):
         part = todo[start:start + chunk]
         ids = [d for d, _ in part]
         rows = raw.where(F.col("delivery_id").isin(ids))
         name = f"{ids[0]}-{ids[-1]}"
-        C.clean_rows(rows).write.mode("overwrite").parquet(f"{base}/cleaned/chunk={name}")
+        C.clean_rows(rows).write.mode("error").parquet(f"{base}/cleaned/chunk={name}/attempt={attempt}")
         audit = C.cleaning_audit(rows)
         entries = spark.createDataFrame(part, "delivery_id bigint, delivered_at timestamp_ntz").join(audit, "delivery_id", "left")
-        entries.withColumn("chunk", F.lit(name)).write.mode("append").parquet(ledger_path)
+        entries.withColumn("chunk", F.lit(name)).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(ledger_path)
     schema = C.clean_rows(raw).schema
     try:
         cleaned = spark.read.option("basePath", f"{base}/cleaned").parquet(f"{base}/cleaned")
-        recorded = spark.read.parquet(ledger_path).select("chunk").distinct()
+        recorded = spark.read.parquet(ledger_path).select("chunk", "attempt").distinct()
     except Exception:  # nothing delivered yet
         return spark.createDataFrame([], schema)
     # only chunks recorded in the ledger count, so a half-written chunk never shows
-    cleaned = cleaned.withColumn("chunk", F.col("chunk").cast("string")).join(recorded, "chunk", "left_semi")
+    cleaned = cleaned.withColumn("chunk", F.col("chunk").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+    cleaned = join_small(cleaned, recorded, ["chunk", "attempt"], "left_semi")
     return cleaned.select(*C.CLEAN_COLUMNS)

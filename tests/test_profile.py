@@ -50,3 +50,11 @@ def test_raw_workbooks_to_profile_matches_sql(spark, odd_dir):
     got = profiling.raw_workbooks_to_profile(spark, odd_dir)
     expected = duck(profiling.RAW_WORKBOOKS_TO_PROFILE_SQL, odd_dir)
     assert_same(got, expected, ["variable"], rel=1e-6)
+
+
+def test_rerun_keeps_earlier_result_readable(spark, odd_dir):
+    first = profiling.variable_profile(spark, odd_dir)
+    expected = sorted(first.collect())
+    second = profiling.variable_profile(spark, odd_dir)
+    assert sorted(first.collect()) == expected == sorted(second.collect())
+    assert first.inputFiles() and not set(first.inputFiles()) & set(second.inputFiles())

@@ -108,3 +108,67 @@ def soft_sensor_method_comparison(spark: SparkSession, source_dir: str) -> DataF
     return spark.createDataFrame(
         rows, "dataset string, target string, method string, n_train bigint, n_test bigint, rmse_test double, r2_test double"
     )
+
+
+def soft_sensor_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares estimates of each dataset's target for every usable reading, with residuals.
+
+    Each model is fitted on the earliest four fifths of its dataset's time span (the
+    training rows of :func:`soft_sensor_method_comparison`) and applied to every
+    reading that has a time and all its inputs, later readings and readings whose
+    target is missing included: those are where a soft sensor stands in for the
+    analyser.  ``residual`` is observed minus estimate (NULL without an observation)
+    and ``split`` tells training from later rows.  The estimate is one column
+    expression, so the job is a narrow projection of the tables with no shuffle.
+    """
+    setups = [
+        ("water_quality", read_table(spark, source_dir, "wq_readings"), "station", WQ_INPUTS, WQ_TARGET),
+        ("sru", read_table(spark, source_dir, "sru_readings"), "run", SRU_INPUTS, SRU_TARGET),
+    ]
+    parts = []
+    for dataset, df, series, inputs, target in setups:
+        df = df.where(F.col(TIME_COLUMN).isNotNull())
+        train, _ = _time_split(df)
+        m = R.moments(df, [*inputs, target], where=train)
+        usable = df.select(
+            F.col(series).cast("string").alias("series"), TIME_COLUMN,
+            *[clean_double(f"`{c}`").alias(c) for c in (*inputs, target)],
+            F.when(train, "train").otherwise("test").alias("split"),
+        )
+        for c in inputs:
+            usable = usable.where(F.col(f"`{c}`").isNotNull())
+        if m.n == 0:
+            estimate = F.lit(None).cast("double")
+        else:
+            intercept, beta, _ = R.ols(m, target)
+            estimate = R.prediction(intercept, inputs, beta)
+        observed = F.col(f"`{target}`")
+        parts.append(usable.select(
+            F.lit(dataset).alias("dataset"), "series", TIME_COLUMN, F.lit(target).alias("target"),
+            observed.alias("observed"), estimate.alias("estimate"), (observed - estimate).alias("residual"), "split",
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def soft_sensor_residual_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Week by week, bias and root mean square of the soft-sensor residuals, to watch for drift.
+
+    Groups the residuals of :func:`soft_sensor_predictions` by dataset and
+    Monday-to-Sunday week (partial aggregation before the shuffle, so a busy week
+    costs no more than a quiet one).  Columns: ``dataset, week_start, split, n,
+    bias, rmse, n_estimated``, where ``n`` counts readings with an observed target
+    and ``n_estimated`` those with an estimate but no observation; a week that
+    straddles the training cut has one row per split.
+    """
+    pred = soft_sensor_predictions(spark, source_dir)
+    week = F.to_date(F.date_trunc("week", TIME_COLUMN))
+    observed = F.col("residual").isNotNull()
+    return (
+        pred.groupBy("dataset", week.alias("week_start"), "split")
+        .agg(
+            F.count(F.when(observed, 1)).alias("n"),
+            F.avg("residual").alias("bias"),
+            F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+            F.count(F.when(~observed & F.col("estimate").isNotNull(), 1)).alias("n_estimated"),
+        )
+    )

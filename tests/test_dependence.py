@@ -32,6 +32,8 @@ def test_pearson_constant_is_null(spark):
         ("sru_pearson_matrix", "SRU_PEARSON_MATRIX_SQL", ["var_x", "var_y"]),
         ("station_pearson_matrices", "STATION_PEARSON_MATRICES_SQL", ["station", "var_x", "var_y"]),
         ("lagged_target_correlation", "LAGGED_TARGET_CORRELATION_SQL", ["variable", "lag_minutes"]),
+        ("station_lagged_target_correlation", "STATION_LAGGED_TARGET_CORRELATION_SQL",
+         ["station", "variable", "lag_steps"]),
     ],
 )
 def test_jobs_match_sql(spark, odd_dir, job, sql, key):
@@ -68,3 +70,35 @@ def test_pls_with_all_components_is_least_squares(spark, odd_dir):
     assert len(fits) == 10
     assert np.allclose(fits[-1][1], beta, rtol=1e-6, atol=1e-10)
     assert all(a[2] <= b[2] + 1e-12 for a, b in zip(fits, fits[1:]))
+
+
+def test_station_lag_scan_finds_each_stations_dead_time(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    start = dt.datetime(2024, 3, 4)
+    frames = []
+    for station, step_min, delay, n in (("north", 15, 3, 500), ("south", 10, 5, 400)):
+        do = rng.normal(size=n)
+        turb = np.r_[rng.normal(size=delay), do[:-delay]] + rng.normal(scale=0.2, size=n)
+        times = [start + dt.timedelta(minutes=step_min * t) for t in range(n)]
+        frames.append(pd.DataFrame({
+            "station": station, "Timestamp": times, "ph": rng.normal(size=n), "Temp": rng.normal(size=n),
+            "Cond": rng.normal(size=n), "DO": do, "Turbidity": turb,
+        }))
+    pdf = pd.concat(frames, ignore_index=True)
+    pdf.loc[7, "DO"] = np.nan  # a missing reading
+    pdf = pd.concat([pdf, pdf.iloc[[20]]], ignore_index=True)  # a repeated row
+    pdf["Timestamp"] = pdf["Timestamp"].astype("datetime64[us]")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    pdf.to_parquet(folder / "wq_readings.parquet", index=False)
+    out = dependence.station_lagged_target_correlation(spark, str(folder)).where("variable = 'DO'").toPandas()
+    for station, step_min, delay in (("north", 15, 3), ("south", 10, 5)):
+        g = out[out.station == station]
+        assert sorted(g.lag_steps) == list(range(13))
+        best = g.loc[g.pearson.idxmax()]
+        assert best.lag_steps == delay and best.pearson > 0.9
+        assert math.isclose(best.lag_minutes, delay * step_min)

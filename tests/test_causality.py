@@ -4,7 +4,7 @@ import math
 import numpy as np
 
 from sensorscope.functions.stats import f_survival
-from sensorscope.plans.causality import granger, series_step
+from sensorscope.plans.causality import granger, lag_selection, series_step
 
 
 def _rss(y, X):
@@ -75,3 +75,49 @@ def test_granger_matches_brute_force(spark):
         assert math.isclose(r[5], rss_f, rel_tol=1e-6)
         assert math.isclose(r[6], f, rel_tol=1e-5)
     assert got[("c", "e")][7] < 1e-6  # c drives e
+
+
+def test_lag_selection_matches_brute_force_and_finds_the_order(spark):
+    rng = np.random.default_rng(11)
+    start = dt.datetime(2023, 5, 1)
+    n, max_lags = 900, 4
+    c = rng.normal(size=n)
+    e = np.zeros(n)
+    for t in range(n):
+        e[t] = (0.9 * c[t - 3] if t >= 3 else 0.0) + (0.4 * e[t - 1] if t >= 1 else 0.0) + rng.normal(scale=0.3)
+    rows = [("a", start + dt.timedelta(minutes=5 * t), float(c[t]), float(e[t])) for t in range(n) if t % 97 != 40]
+    rows.append(("a", rows[30][1], float(c[30]), float(e[30])))  # a repeated reading
+    df = spark.createDataFrame(rows, "station string, Timestamp timestamp_ntz, c double, e double")
+    got = {(r[0], r[1], r[2]): r for r in lag_selection(df, "station", ["c"], "e", max_lags)}
+
+    # Brute force: rows complete up to lag max_lags by exact 5-minute steps, then a fit per order.
+    by_t = {t: (cv, ev) for _, t, cv, ev in rows}
+    step = dt.timedelta(minutes=5)
+    for cause, effect in (("c", "e"), ("e", "c")):
+        ci, ei = "ce".index(cause), "ce".index(effect)
+        ys, own, other = [], [], []
+        for t, vals in by_t.items():
+            lagged = [by_t.get(t - step * k) for k in range(1, max_lags + 1)]
+            if any(v is None for v in lagged):
+                continue
+            ys.append(vals[ei])
+            own.append([v[ei] for v in lagged])
+            other.append([v[ci] for v in lagged])
+        y, own, other = np.array(ys), np.array(own), np.array(other)
+        m = len(y)
+        bics = {}
+        for order in range(1, max_lags + 1):
+            rss_r = _rss(y, [own[:, i] for i in range(order)])
+            rss_f = _rss(y, [own[:, i] for i in range(order)] + [other[:, i] for i in range(order)])
+            k = 2 * order + 1
+            bics[order] = m * math.log(rss_f / m) + k * math.log(m)
+            f = ((rss_r - rss_f) / order) / (rss_f / (m - 2 * order - 1))
+            r = got[(cause, effect, order)]
+            assert r[3] == m
+            assert math.isclose(r[4], rss_f, rel_tol=1e-6)
+            assert math.isclose(r[5], m * math.log(rss_f / m) + 2 * k, rel_tol=1e-6)
+            assert math.isclose(r[6], bics[order], rel_tol=1e-6)
+            assert math.isclose(r[7], f, rel_tol=1e-5)
+        best = min(bics, key=bics.get)
+        assert [o for o in range(1, max_lags + 1) if got[(cause, effect, o)][10]] == [best]
+    assert [o for o in range(1, max_lags + 1) if got[("c", "e", o)][10]] == [3]  # the true delay

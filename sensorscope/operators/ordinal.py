@@ -8,13 +8,17 @@ change if a task is retried), a tiny table of per-partition counts gives each
 partition's starting offset, and a broadcast join adds the offset back.
 
 With ``group`` columns the numbering restarts in every group; a large group simply
-spans several range partitions, so no group is ever held by one task.
+spans several range partitions, so no group is ever held by one task.  A hash of the
+whole row is the last sort key, so a value shared by a large share of the rows (a
+stuck sensor, a busy instant) is split across partitions too; only exact copies of
+one row still share a key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorscope.context import join_small, stage
 
@@ -33,7 +37,9 @@ def with_ordinal(df: DataFrame, order, group=(), name: str = "position", base: i
     """
     group = list(group)
     spark = df.sparkSession
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
     keys = [F.col(g).asc_nulls_last() for g in group] + [_as_sort(c) for c in order]
+    keys.append(F.xxhash64(*hashable))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = stage(

@@ -111,3 +111,22 @@ def test_untimed_csv_axis(spark, data_dir):
     firsts = got.where("line_no = 2").collect()
     assert firsts and all(r.Timestamp == dt.datetime(2008, 11, 4) for r in firsts)
     assert got.count() == got.select("path", "line_no").distinct().count()
+
+
+def test_ordinal_splits_a_value_held_by_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    n = 3000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5.0)).otherwise(F.col("id").cast("double")).alias("v"),
+        F.col("id"),
+    )
+    out = with_ordinal(df, ["v"], name="pos", partitions=8)
+    parts = out.withColumn("p", F.spark_partition_id())
+    hot = parts.where("v = 5.0").select("p").distinct().count()
+    assert hot > 1  # the hot value is spread over several tasks
+    rows = out.orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, n + 1))
+    values = [r.v for r in rows]
+    assert values == sorted(values)
+    assert sorted(r.id for r in rows) == list(range(n))

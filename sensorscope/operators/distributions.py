@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorscope.context import join_small
+from sensorscope.operators.quantiles import quantiles_from_counts
 
 HIST_BINS = 30
 GRID_POINTS = 200
@@ -143,10 +144,7 @@ def box_stats(long: DataFrame, keys) -> DataFrame:
 def box_stats_from_counts(counts: DataFrame, keys) -> DataFrame:
     """:func:`box_stats` from a ``(keys..., value, cnt)`` table of present values."""
     keys = list(keys)
-    quart = counts.groupBy(*keys).agg(
-        F.sum("cnt").alias("n"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("_q"),
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).select(
         *keys, (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi")
     )

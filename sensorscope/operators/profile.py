@@ -8,7 +8,8 @@ Plan: the moments and extremes come from one wide aggregate over the input rows
 (partial aggregation on every partition, one small shuffle).  Mode and Median come
 from a table of counts per ``(group, variable, value)``: the map-side combine
 collapses repeated values (stuck sensors, three-decimal readings) before the shuffle,
-and ``percentile(value, 0.5, count)`` then works on distinct values, not rows.
+and the median is read from ranks over distinct values, range-partitioned so that a
+large group is never sorted by one task (:mod:`sensorscope.operators.quantiles`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorscope.functions.parsing import clean_double
+from sensorscope.operators.quantiles import quantiles_from_counts
 from sensorscope.operators.reshape import to_long
 
 STAT_COLUMNS = ("Mean", "Variance", "Kurtosis", "Skewness", "Mode", "Median", "Range", "Min", "Max")
@@ -64,11 +66,11 @@ def value_counts(df: DataFrame, variables, by=()) -> DataFrame:
 
 def mode_and_median(counts: DataFrame, by=()) -> DataFrame:
     """Mode (smallest on a tie) and interpolated median from a value-count table."""
+    keys = [*by, "variable"]
     top = F.max(F.struct(F.col("count"), (-F.col("value")).alias("neg")))
-    return counts.groupBy(*by, "variable").agg(
-        (-top["neg"]).alias("Mode"),
-        F.percentile(F.col("value"), F.lit(0.5), F.col("count")).alias("Median"),
-    )
+    mode = counts.groupBy(*keys).agg((-top["neg"]).alias("Mode"))
+    median = quantiles_from_counts(counts, keys, [0.5], weight="count", names=["Median"]).drop("n")
+    return mode.join(median, keys)
 
 
 def profile(df: DataFrame, variables, by=()) -> DataFrame:
@@ -119,8 +121,7 @@ def profile_from_counts(counts: DataFrame, by=()) -> DataFrame:
     first = counts.groupBy(*keys).agg(
         F.sum("count").alias("n"), (F.sum(F.col("count") * F.col("value")) / F.sum("count")).alias("Mean"),
         F.min("value").alias("Min"), F.max("value").alias("Max"), (-top["neg"]).alias("Mode"),
-        F.percentile(F.col("value"), F.lit(0.5), F.col("count")).alias("Median"),
-    )
+    ).join(quantiles_from_counts(counts, keys, [0.5], weight="count", names=["Median"]).drop("n"), keys)
     dev = F.col("value") - F.col("Mean")
     central = counts.join(first.select(*keys, "Mean"), keys).groupBy(*keys).agg(
         F.sum(F.col("count") * dev * dev).alias("m2"), F.sum(F.col("count") * dev * dev * dev).alias("m3"),

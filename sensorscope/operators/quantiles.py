@@ -8,6 +8,11 @@ per-group totals give offsets, and a running sum inside each partition gives eve
 distinct value the span of ranks it occupies.  Only the few values at the ranks a
 quantile needs are then aggregated per group.
 
+When the largest group is known to hold few distinct values (at most
+``spark.sensorscope.quantile.maxValuesPerTask``, checked by one small aggregate),
+Spark's ``percentile`` is used instead: a bounded group fits one task, and that
+path saves the staging and the extra shuffles.
+
 Quantiles interpolate linearly at 0-based rank ``p * (n - 1)``, the rule of Spark's
 ``percentile`` and of NumPy's default, with the same arithmetic.
 """
@@ -19,18 +24,30 @@ from pyspark.sql import functions as F
 
 from sensorscope.context import join_small, stage
 
+MAX_VALUES_CONF = "spark.sensorscope.quantile.maxValuesPerTask"
+DEFAULT_MAX_VALUES = 1_000_000
+
 
 def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value", weight: str = "cnt",
-                          names=None, partitions: int | None = None) -> DataFrame:
+                          names=None, partitions: int | None = None, max_in_task: int | None = None) -> DataFrame:
     """``(keys..., n, <name per prob>...)`` from a ``(keys..., value, weight)`` table.
 
     ``counts`` holds present values, each ``(keys, value)`` once with a positive
-    weight (its number of readings).
+    weight (its number of readings).  ``max_in_task`` overrides the session's bound
+    on distinct values for the one-task path (0 always takes the distributed path).
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     spark = counts.sparkSession
+    limit = int(spark.conf.get(MAX_VALUES_CONF, str(DEFAULT_MAX_VALUES))) if max_in_task is None else max_in_task
+    if limit > 0:
+        largest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        if largest is None or largest <= limit:
+            q = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]), F.col(weight))
+            return counts.groupBy(*keys).agg(F.sum(weight).alias("n"), q.alias("_q")).select(
+                *keys, F.col("n").cast("bigint").alias("n"), *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
+            )
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
     tagged = stage(

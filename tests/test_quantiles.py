@@ -1,10 +1,13 @@
 import numpy as np
 import pandas as pd
 
+import pytest
+
 from sensorscope.operators.quantiles import quantiles_from_counts
 
 
-def test_quantiles_match_numpy_with_a_hot_group(spark):
+@pytest.mark.parametrize("max_in_task", [0, None])
+def test_quantiles_match_numpy_with_a_hot_group(spark, max_in_task):
     rng = np.random.default_rng(5)
     rows = []
     # "hot" holds a third of all readings; "tiny" one reading; "flat" a single repeated value
@@ -14,7 +17,7 @@ def test_quantiles_match_numpy_with_a_hot_group(spark):
     pdf = pd.DataFrame(rows, columns=["g", "value"])
     counts = spark.createDataFrame(pdf).groupBy("g", "value").count().withColumnRenamed("count", "cnt")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r.g: r for r in quantiles_from_counts(counts, ["g"], probs, partitions=7).collect()}
+    got = {r.g: r for r in quantiles_from_counts(counts, ["g"], probs, partitions=7, max_in_task=max_in_task).collect()}
     assert set(got) == set(pdf.g)
     for g, grp in pdf.groupby("g"):
         r = got[g]
@@ -23,12 +26,13 @@ def test_quantiles_match_numpy_with_a_hot_group(spark):
             assert np.isclose(r[f"q{i}"], np.percentile(grp["value"], p * 100), rtol=1e-12, atol=1e-12), (g, p)
 
 
-def test_quantiles_without_groups_equal_spark_percentile(spark):
+@pytest.mark.parametrize("max_in_task", [0, None])
+def test_quantiles_without_groups_equal_spark_percentile(spark, max_in_task):
     from pyspark.sql import functions as F
 
     df = spark.range(1001).select((F.col("id") % 37 * 0.1).alias("value"))
     counts = df.groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
-    got = quantiles_from_counts(counts, [], [0.25, 0.5, 0.75]).first()
+    got = quantiles_from_counts(counts, [], [0.25, 0.5, 0.75], max_in_task=max_in_task).first()
     exp = df.agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).first().q
     assert got.n == 1001
     assert [got.q0, got.q1, got.q2] == exp

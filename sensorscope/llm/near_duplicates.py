@@ -16,13 +16,12 @@ import functools
 import hashlib
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorscope.context import stage
 from sensorscope.llm.components import connected_components
-from sensorscope.llm.texts import documents, map_texts
+from sensorscope.llm.texts import documents, hash_words, map_texts
 from sensorscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -39,14 +38,13 @@ def shingle_set(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
 
     Fewer words make one shingle of them all; no words make an empty set.
     """
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    if len(words) < width:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(words))], np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = hash_words(text.encode("utf-8", "surrogatepass").lower())
+    if not len(hashes):
+        return hashes
+    # a shorter text never equals a shingle of a longer one, as its width goes into the hash
+    width = min(width, len(hashes))
     n = len(hashes) - width + 1
-    mixed = np.zeros(n, np.uint64)
+    mixed = np.full(n, width, np.uint64)
     for k in range(width):
         mixed = (mixed ^ hashes[k: k + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)

@@ -124,6 +124,9 @@ def _listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = personal_data(documents(read_table(spark, source_dir, "documents")))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PLAIN_KINDS]
-    plain = F.filter("spans", lambda s: s["kind"].isin(*PLAIN_KINDS))
-    return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*PLAIN_KINDS)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

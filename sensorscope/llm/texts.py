@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,3 +51,32 @@ def map_texts(df: DataFrame, compute: Callable[[list], list], fields: str, text_
                 )
 
     return df.mapInArrow(run, schema)
+
+
+_IS_SPACE = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
+_BASE = 0x9E3779B97F4A7C15
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base modulo 2**64, and of its inverse."""
+    up, down = (np.full(at_least, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 2**64)))
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def hash_words(data: bytes) -> np.ndarray:
+    """64-bit hashes of the words between ASCII white space, alike in every process.
+
+    A word's hash is a polynomial of its bytes, read off running sums over all bytes at once.
+    """
+    letters = np.frombuffer(data, np.uint8)
+    edge = np.diff(_IS_SPACE[letters].astype(np.int8), prepend=1, append=1)
+    starts, ends = np.flatnonzero(edge < 0), np.flatnonzero(edge > 0)
+    up, down = _powers(1 << max(16, len(letters).bit_length()))
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum((letters + np.uint64(1)) * up[: len(letters)], out=sums[1:])
+    words = (sums[ends] - sums[starts]) * down[starts]
+    words ^= words >> np.uint64(32)
+    words *= np.uint64(0xD6E8FEB86659FD93)
+    return words ^ (words >> np.uint64(32))

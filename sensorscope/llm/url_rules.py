@@ -22,6 +22,7 @@ RULES = (
 )
 NO_RULE = "allow"
 HASH_PREFIX_DIGITS = 8
+ADDED = ("host", "path", "rule", "verdict")
 
 
 def host_of(url: Column) -> Column:
@@ -32,7 +33,7 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _digest(host: Column, path: Column) -> Column:
+def _digest(host: str, path: str) -> Column:
     return F.sha2(F.concat_ws("\n", host, path), 256)
 
 
@@ -43,31 +44,32 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     longer host, then a block.  URLs that no rule fits, null and malformed ones included, get
     ``default`` and a null rule.  Equal URLs are judged once, so neither repeated pages nor a host
     that holds a third of them makes one task long; every page row comes back.
+    Columns of these four names that the pages already have are replaced.
     """
     url = F.col(f"`{url_col}`")
     keyed = rules.select(
-        F.col("verdict").alias("rule_verdict"), F.col("host").alias("rule_host"),
-        F.concat("host", "path").alias("rule"), _digest(F.col("host"), F.col("path")).alias("rule_digest"),
+        F.col("verdict").alias("rule_verdict"), F.length("host").alias("host_length"), F.concat("host", "path").alias("rule"),
+        _digest("host", "path").alias("rule_digest"),
     ).withColumn("short", F.substring("rule_digest", 1, HASH_PREFIX_DIGITS))
-    lengths = rules.select(F.length("path").alias("n")).distinct().agg(F.array_sort(F.collect_list("n")).alias("n")).first()["n"]
+    # a rule's path can only equal a prefix of its own length, and there are few lengths
+    lengths = sorted(r["n"] for r in rules.select(F.length("path").alias("n")).distinct().collect())
 
     places = pages.select(host_of(url).alias("host"), path_of(url).alias("path")).distinct()
-    # only prefixes as long as some rule's path can equal one; a rule's paths have few lengths
-    prefixes = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
-    labels = F.split("host", r"\.")
-    expressions = places.select("host", "path", F.explode(F.sequence(F.lit(1), F.size(labels))).alias("k"), F.explode_outer(prefixes).alias("n")) if False else places.select(
-        "host", "path", labels.alias("labels"), F.explode(prefixes).alias("n")
-    ).select("host", "path", "labels", "n", F.explode(F.sequence(F.lit(1), F.size("labels"))).alias("k"))
-    suffix = F.array_join(F.slice("labels", F.col("k"), F.size("labels")), ".")
-    digest = _digest(suffix, F.substring("path", 1, 1)) if False else _digest(suffix, F.expr("substring(path, 1, n)"))
-    expressions = expressions.select("host", "path", digest.alias("digest"))
+    prefixes = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
+    expressions = places.withColumn("labels", F.split("host", "[.]")).withColumn("n", F.explode(prefixes))
+    expressions = expressions.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("labels")))).select(
+        "host", "path", F.array_join(F.slice("labels", F.col("k"), F.size("labels")), ".").alias("suffix"),
+        F.expr("left(path, n)").alias("prefix"),
+    )
+    expressions = expressions.select("host", "path", _digest("suffix", "prefix").alias("digest"))
     expressions = expressions.withColumn("short", F.substring("digest", 1, HASH_PREFIX_DIGITS))
     fits = expressions.join(keyed, "short").where("digest = rule_digest")
-    best = F.max(F.struct(F.length("rule"), F.length("rule_host"), F.col("rule_verdict") == "block", "rule", "rule_verdict"))
-    judged = fits.groupBy("host", "path").agg(best.alias("best"))
-    judged = judged.select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict"))
-    own = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    return own.join(judged, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    order = (F.length("rule"), F.col("host_length"), F.col("rule_verdict") == "block")
+    best = fits.groupBy("host", "path").agg(F.max(F.struct(*order, "rule", "rule_verdict")).alias("best"))
+    best = best.select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict"))
+    own = pages.select(host_of(url).alias("host"), path_of(url).alias("path"),
+                       *[F.col(f"`{c}`") for c in pages.columns if c not in ADDED])
+    return own.join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     small = np.minimum(x, 10.0)
     shifted = np.where(x < 10, small + 10, x)
-    series = (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + 1 / (12 * shifted) - 1 / (360 * shifted**3)
+    series = (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + 1 / (12 * shifted) - 1 / (360 * shifted**3) + 1 / (1260 * shifted**5)
     return series - np.where(x < 10, sum(np.log(small + k) for k in range(10)), 0.0)
 
 

@@ -5,9 +5,10 @@
 2. Texts with equal sets are one class; only its smallest document goes on.
 3. In each band bucket every document is paired with the bucket's leader, so a bucket of any
    size yields no more pairs than rows.  Pairs whose signatures agree often enough, after
-   allowing for chance collisions of four-bit values, are confirmed on whole texts.
-4. Buckets that then still hold several components pair their members across components, so
-   that no link between two components is lost.  Links within one need no search.
+   allowing for chance collisions of four-bit values, join documents into groups; a second look
+   at buckets that hold several groups joins those that have a likely pair between them.
+4. Every link has both ends in one group.  There whole texts are compared, block by block, and
+   only true links make the final components.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import functools
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ WORDS_IN_SIGNATURE = MINIMA * KEPT_BITS // 64
 #: Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 MARGIN = 4.0
 HASHED_AT_ONCE = 4096
+#: Documents in a block; a task compares two blocks.
+BLOCK = 400
+COLUMNS_AT_ONCE = 4096
 
 
 def shingle_set(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -108,22 +113,55 @@ def _least_agreeing(percent: int) -> int:
     return int(MINIMA * share - MARGIN * (MINIMA * share * (1 - share)) ** 0.5)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets have the similarity asked for."""
-    one = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    texts = pairs.join(one, "a").join(two, "b").select("a", "b", F.array("text_a", "text_b").alias("text"))
+def linked_texts(texts: list[str], percent: int) -> np.ndarray:
+    """For every text the first one it is linked with, directly or over others of the list."""
+    sets = [shingle_set(t) for t in texts]
+    sizes = np.array(list(map(len, sets)), np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        low, high = np.searchsorted(column, (start, start + COLUMNS_AT_ONCE))
+        holds = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        both += holds @ holds.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        new = np.where(linked, first, len(sets)).min(axis=1)
+        if (new == first).all():
+            return first
+        first = new
+
+
+def confirmed_links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is truly linked within each group (``node``, ``component``).
+
+    A large group is dealt into blocks, and every pair of blocks is compared by a task of its own, so
+    no task holds more than two blocks and no pair of documents becomes a row.
+    """
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    # blocks meet themselves on the way, so only a group of one block needs a pair of its own
+    pairs = F.filter(pairs, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
+    texts = dealt.select(F.col("node").alias("doc_id"), "component", pairs.alias("pairs")).join(docs, "doc_id").select(
+        "doc_id", "text", "component", F.inline("pairs")
+    )
 
-    def compute(rows: list) -> list:
-        known: dict[str, np.ndarray] = {}
-        linked = []
-        for both in rows:
-            x, y = (known[t] if t in known else known.setdefault(t, shingle_set(t)) for t in both)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return [linked]
+    def compare(rows: pa.Table) -> pa.Table:
+        ids = rows["doc_id"].to_numpy()
+        first = linked_texts(rows["text"].to_pylist(), percent)
+        other = first != np.arange(len(ids))
+        return pa.table({"a": ids[other], "b": ids[first[other]]})
 
-    return map_texts(texts, compute, "linked boolean").where("linked").select("a", "b")
+    return texts.groupBy("component", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -132,7 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     Documents are linked when their shingle sets overlap by ``percent`` of their union or more;
     ``component_id`` is the smallest id reachable over links, and one document of each component
     is ``kept``.  Texts without words, null ones included, are linked with nothing.  Ids tell
-    documents apart, so rows that repeat an id share its component.
+    documents apart; rows that repeat an id share a component.
     """
     signed = stage(signatures(docs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
@@ -142,32 +180,30 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     ).dropDuplicates(["doc_id"])
     own = stage(own, "representatives")
     signature = own.select("doc_id", "signature")
-    likely = F.col("agreeing") >= _least_agreeing(percent)
+    is_likely = _agreeing("signature", "other_signature") >= _least_agreeing(percent)
 
     # ids hashed one to one, so that a bucket's leader is neither its oldest nor its newest row
-    in_buckets = own.select("doc_id", F.explode("bands").alias("bucket"), F.xxhash64("doc_id").alias("order"))
+    in_buckets = own.select("doc_id", F.explode("bands").alias("bucket")).withColumn("order", F.xxhash64("doc_id"))
     leaders = in_buckets.groupBy("bucket").agg(F.min("order").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     led = in_buckets.join(leaders, "bucket").where("order > leader").select("doc_id", "leader").distinct()
-    pairs = led.join(signature, "doc_id").join(
-        signature.select(F.xxhash64("doc_id").alias("leader"), F.col("doc_id").alias("other"),
-                         F.col("signature").alias("other_signature")), "leader",
-    ).withColumn("agreeing", _agreeing("signature", "other_signature")).where(likely)
-    links = stage(confirm(stage(pairs.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), "pairs"), docs, percent), "confirmed")
-    found = connected_components(links)
-
-    placed = own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    leader = signature.select(F.xxhash64("doc_id").alias("leader"), F.col("doc_id").alias("b"), F.col("signature").alias("other_signature"))
+    likely = led.join(signature, "doc_id").join(leader, "leader").where(is_likely).select(F.col("doc_id").alias("a"), "b")
+    likely = stage(likely, "likely")
+    groups = connected_components(likely)
+
+    # likely pairs that no leader brought together: their groups become one
+    placed = own.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "signature", F.explode("bands").alias("bucket"), F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-    other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "signature", "component")])
-    across = placed.join(other, (placed["bucket"] == other["bucket"]) & (F.col("component") < F.col("other_component"))
-                         & (_agreeing("signature", "other_signature") >= _least_agreeing(percent)))
-    across = stage(across.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct(), "pairs")
-    more = stage(confirm(across, docs, percent), "confirmed")
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    other = placed.select("bucket", F.col("signature").alias("other_signature"), F.col("component").alias("b"))
+    across = placed.withColumnRenamed("component", "a").join(other, "bucket").where((F.col("a") < F.col("b")) & is_likely)
+    across = stage(across.select("a", "b").distinct(), "likely")
+    if not across.isEmpty():
+        groups = connected_components(likely.union(across))
 
+    found = connected_components(confirmed_links(stage(groups, "groups"), docs, percent))
     member = signed.select("doc_id", "n_shingles", "set_hash").join(classes, "set_hash", "left").join(
         found.withColumnRenamed("node", "class_id"), "class_id", "left"
     )

@@ -24,8 +24,8 @@ from sensorscope.llm.texts import documents, hash_words, map_texts
 from sensorscope.sources.tables import read_table
 
 DEPTH = 5
-CONTEXT_SHARE = 1e-6
-WORD_SHARE = 1e-6
+CONTEXT_SHARE = 1e-5
+WORD_SHARE = 2e-7
 TRAINING_OF, HELD_OUT = 7, 2
 GRAM, WORD = 0, 1
 END_WORD = 0
@@ -112,11 +112,11 @@ class ContextTree:
             self.keys.append(keys)
             counts.append(both)
         self.one = self._mix(counts)
-        known = gram[depth == DEPTH]
-        self.grams = np.sort(known)
+        self.grams = np.sort(gram[depth == DEPTH])
         self.scores = self._work_out(self.grams)
-        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
-        self.slots[self._slot(self.grams)] = np.arange(len(self.grams))
+        # the latest gram and its score in each slot, so that most are found with one look
+        self.recent = np.full(1 << SLOT_BITS, -1, np.int64)
+        self.recent_scores = np.zeros(1 << SLOT_BITS, np.float32)
 
     def _parents(self, d: int) -> np.ndarray:
         """Where the nodes of depth d have their parents, the same bits after one byte less."""
@@ -167,16 +167,21 @@ class ContextTree:
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after its context."""
-        if not len(self.grams):
-            return self._work_out(grams)
-        at = self.slots[self._slot(grams)]
-        found = self.scores[at]
-        other = np.flatnonzero(self.grams[at] != grams)  # a neighbour in its slot, or not in the tree
+        at = self._slot(grams)
+        found = self.recent_scores[at]
+        other = np.flatnonzero(self.recent[at] != grams)
         if len(other):
             distinct, back = np.unique(grams[other], return_inverse=True)
-            at = np.minimum(np.searchsorted(self.grams, distinct), len(self.grams) - 1)
-            scores, new = self.scores[at], self.grams[at] != distinct
+            scores, new = np.empty(len(distinct)), np.ones(len(distinct), bool)
+            if len(self.grams):
+                place = np.minimum(np.searchsorted(self.grams, distinct), len(self.grams) - 1)
+                scores, new = self.scores[place], self.grams[place] != distinct
             scores[new] = self._work_out(distinct[new])
+            slots = self._slot(distinct)
+            self.recent[slots], self.recent_scores[slots] = distinct, scores
+            # where two grams share a slot, the scores must follow the gram that stayed
+            stayed = self.recent[slots] == distinct
+            self.recent_scores[slots[stayed]] = scores[stayed]
             found[other] = scores[back]
         return found
 
@@ -206,24 +211,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     is_common = F.col("c") >= WORD_SHARE * tokens  # so there are at most 1 / WORD_SHARE of them
     common = words.where(is_common).toPandas().sort_values("word")
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((context_tree(counts), common["word"].to_numpy(), common["c"].to_numpy()))
+    ends = common.loc[common["word"] == END_WORD, "c"].sum()  # every text has one, so it is common
+    model = docs.sparkSession.sparkContext.broadcast(
+        (context_tree(counts), common["word"].to_numpy(), np.log10(common["c"].to_numpy() + 1.0), int(ends))
+    )
 
     def compute(texts: list) -> list:
-        tree, known, times = model.value
+        tree, known, logs, end_count = model.value
         normal = [_normal(t or "") for t in texts]
         grams, starts = _grams(normal)
-        scores = np.add.reduceat(tree.score(grams), starts)
-        n_tokens, n_known, logs, rare = [], [], [], []
-        for text in normal:
-            word, n = np.unique(np.append(hash_words(text).view(np.int64), END_WORD), return_counts=True)
-            at = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))
-            hit = known[at] == word if len(known) else np.zeros(len(word), bool)
-            n_tokens.append(int(n.sum()))
-            n_known.append(int(n[hit].sum()))
-            logs.append(float((n[hit] * np.log10(times[at[hit]] + 1.0)).sum()))
-            rare.append(np.repeat(word[~hit], n[~hit]))
-        return [scores, n_tokens, n_known, logs, rare]
+        scores = np.add.reduceat(tree.score(grams).astype(float), starts)
+        sizes = np.array([t.count(b" ") + (len(t) > 1) for t in normal])
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        word = hash_words(b"".join(normal)).view(np.int64)
+        at = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))
+        hit = known[at] == word if len(known) else np.zeros(len(word), bool)
+        common = np.bincount(owner[hit], minlength=len(texts))
+        offsets = np.concatenate([[0], np.cumsum(sizes - common)]).astype(np.int32)
+        return [
+            scores, sizes + 1, common + (end_count > 0),
+            np.bincount(owner[hit], logs[at[hit]], len(texts)) + np.log10(end_count + 1),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(word[~hit])),
+        ]
 
     fields = "score double, n_tokens bigint, common_known bigint, common_logs double, rare array<bigint>"
     scored = map_texts(docs.withColumn("_row", F.monotonically_increasing_id()), compute, fields)

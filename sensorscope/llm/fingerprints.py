@@ -81,15 +81,16 @@ def fingerprint_stability(docs: DataFrame) -> DataFrame:
     The new half comes from the start of the next text by descending id; after the last follows the first.
     """
     ids = with_ordinal(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), [F.desc("doc_id")], base=0)
-    total = ids.count()
-    following = ids.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("position") - 1, F.lit(max(1, total))).alias("position"))
-    ids = ids.join(following, "position").drop("position")
-    half = F.expr("cast(n_chars div 2 as int)")
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(ids, "next_id").select(
-        "doc_id", "next_id", "n_chars", F.substring("text", F.lit(1), half).alias("head")
-    )
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), "head")
-    both = docs.join(heads, "doc_id").withColumn("edited", edited)
+    total = F.lit(max(1, ids.count()))
+    following = ids.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("position") - 1, total).alias("position"))
+    preceding = ids.select(F.col("doc_id").alias("gives_to"), F.expr("cast(n_chars div 2 as int)").alias("gives"),
+                           F.pmod(F.col("position") + 1, total).alias("position"))
+    ids = ids.join(following, "position").join(preceding, "position").drop("position")
+    # both uses of the placed texts read one and the same shuffle of them
+    placed = docs.join(ids, "doc_id")
+    heads = placed.select(F.col("gives_to").alias("doc_id"), F.substring("text", F.lit(1), F.col("gives")).alias("head"))
+    left = F.col("n_chars").cast("int") - F.expr("cast(n_chars div 2 as int)")
+    both = placed.join(heads, "doc_id").withColumn("edited", F.concat(F.substring("text", F.lit(1), left), "head"))
     versions = F.array(*[F.struct(F.lit(k).alias("version"), F.col(c).alias("text"),
                                   (F.sha2(c, 256) if k else F.lit("")).alias("sha256")) for k, c in enumerate(("text", "edited"))])
     texts = both.select("doc_id", "next_id", "n_chars", F.inline(versions))

@@ -189,12 +189,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SA
     of their id, are learnt from.  Texts are scored one by one by their words alone, so repeated rows get
     equal scores; null and empty texts score 0, and an empty table stays empty.
     """
-    known = docs.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-    parts = [
-        known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "toxic")
-        for t in (1, 0)
-    ]
-    rows = [(r["text"] or "", r["toxic"] == 1) for part in parts for r in part.collect()]
+    labels = labels.select("doc_id", "toxic")
+    # ids are picked before any text is read, so what moves does not grow with the corpus
+    picked = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for t in (1, 0)]
+    known = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = [(r["text"] or "", r["toxic"] == 1) for r in known.orderBy(F.xxhash64("doc_id")).collect()]
     model = fit([t for t, _ in rows], [y for _, y in rows])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     memory: dict[str, WordScores] = {}

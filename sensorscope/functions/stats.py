@@ -1,52 +1,28 @@
-"""Distribution functions needed on the driver for small test statistics."""
+"""Tail probabilities needed on the driver for small test statistics."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+GRID = np.linspace(0.0, 7.0, 40_001)
 
 
 def f_survival(f: float, d1: float, d2: float) -> float:
-    """P(F > f) for an F distribution with (d1, d2) degrees of freedom."""
+    """P(F > f) for an F distribution with (d1, d2) degrees of freedom.
+
+    The tail is the integral of y**(a - 1) * (1 - y)**(b - 1) from 0 to x, with a = d2 / 2, b = d1 / 2 and
+    x = d2 / (d2 + d1 * f), over the beta function of a and b.  With y = x * exp(-z * z / a) the integrand
+    becomes smooth and fades like exp(-z * z), so even tiny tails keep their leading digits.
+    """
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    a, b = d2 / 2, d1 / 2
+    x = d2 / (d2 + d1 * f)
+    rest = 1 - x - x * np.expm1(-GRID**2 / a)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        heights = 2 * GRID * np.exp(-GRID**2) * rest ** (b - 1)
+    heights[0] = 0.0
+    scale = a * math.log(x) - math.log(a) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return min(1.0, math.exp(scale) * float(np.trapezoid(heights, GRID)))

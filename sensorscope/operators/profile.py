@@ -129,10 +129,12 @@ def profile_from_counts(counts: DataFrame, by=()) -> DataFrame:
     )
     out = first.join(central, keys)
     n = F.col("n").cast("double")
-    g1 = F.when(F.col("m2") > 0, F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5))
-    g2 = F.when(F.col("m2") > 0, n * F.col("m4") / (F.col("m2") * F.col("m2")) - 3)
+    # rounding leaves a constant with tiny moments, so its extremes tell it apart
+    varies = F.col("Min") < F.col("Max")
+    g1 = F.when(varies, F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5))
+    g2 = F.when(varies, n * F.col("m4") / (F.col("m2") * F.col("m2")) - 3)
     return out.select(
-        *keys, "Mean", F.when(n > 1, F.col("m2") / (n - 1)).alias("Variance"),
+        *keys, "Mean", F.when(n > 1, F.when(varies, F.col("m2") / (n - 1)).otherwise(0.0)).alias("Variance"),
         corrected_kurtosis(g2, F.col("n")).alias("Kurtosis"), corrected_skewness(g1, F.col("n")).alias("Skewness"),
         "Mode", "Median", (F.col("Max") - F.col("Min")).alias("Range"), "Min", "Max",
     )

@@ -37,10 +37,14 @@ def empty_columns(df: DataFrame, columns=None) -> list[str]:
     return [c for c in columns if row[c] == 0]
 
 
-def union_by_name(frames) -> DataFrame:
-    """Append tables aligned by column name; absent columns become NULL, duplicates stay."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def drop_columns(df: DataFrame, names, strict: bool = False) -> DataFrame:
+    """``df`` without the columns named, matched in every character; the others keep their order.
+
+    Names that the table lacks are ignored, or with ``strict`` raise an error that tells them.
+    """
+    names = set(names)
+    if strict and (unknown := names - set(df.columns)):
+        raise ValueError(f"no such columns: {', '.join(sorted(unknown))}")
+    return df.toDF(*[f"_{k}" for k in range(len(df.columns))]).select(
+        *[F.col(f"_{k}").alias(c) for k, c in enumerate(df.columns) if c not in names]
+    )

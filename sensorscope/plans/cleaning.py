@@ -16,7 +16,7 @@ from sensorscope.context import join_small, output_path
 from sensorscope.functions.timestamps import repair_timestamp, time_kind, week_label
 from sensorscope.operators import cleaning as C
 from sensorscope.operators.ordinal import with_ordinal
-from sensorscope.sources.sinks import write_csv, write_table
+from sensorscope.sources.sinks import run_folder, write_csv, write_table
 from sensorscope.sources.tables import WQ_OPTIONAL, WQ_READINGS, read_table
 
 ORDER = ("Timestamp", "delivery_id", "sheet_index", "row_no")
@@ -51,7 +51,7 @@ def serial_examples(raw: DataFrame, per_delivery: int = 3) -> DataFrame:
 def clean_workbook_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean all delivered sheet rows, number them by time and store the table and its reports.
 
-    Writes ``cleaned/readings`` (replaced on rerun), ``cleaned/rejected``,
+    Writes ``cleaned/readings`` (``read_latest`` reads the last run only), ``cleaned/rejected``,
     ``cleaned/audit``, ``cleaned/timestamp_formats`` and ``cleaned/serial_examples``
     under the output root, and returns the stored readings table.
     """
@@ -125,12 +125,20 @@ def workbook_first_sheet_to_csv(spark: SparkSession, source_dir: str) -> DataFra
     rows = join_small(rows, kept, "stem")
     cols = [F.when(F.col(f"_keep_{c}"), F.col(c)).alias(c) for c in WQ_OPTIONAL]
     out = rows.select("stem", "delivery_id", "row_no", "Timestamp", *WQ_READINGS, *cols)
-    write_csv(out, output_path(spark, "first_sheet_csv"), partition_by=["stem"])
+    run = run_folder()
+    for names in ((), *[(c,) for c in WQ_OPTIONAL], WQ_OPTIONAL):  # files with equal headers are written together
+        own = rows.where(F.forall(F.array(*[F.col(f"_keep_{c}") == (c in names) for c in WQ_OPTIONAL]), lambda same: same))
+        own = own.repartitionByRange("stem", "delivery_id", "row_no").sortWithinPartitions("stem", "delivery_id", "row_no")
+        write_csv(own.select("stem", "Timestamp", *WQ_READINGS, *names), output_path(spark, "first_sheet_csv"),
+                  partition_by=["stem"], run="/".join([run, "-".join(["columns", *names])]))
     return out
 
 
 def cleaned_table_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the cleaned rows partitioned by week label and return the stored table."""
+    """Store the cleaned rows partitioned by week label and return the stored table.
+
+    ``read_latest`` on the table's folder reads the last run only, so a rerun replaces what readers see.
+    """
     rows = cleaned_readings(spark, source_dir).withColumn("week", week_label("Timestamp"))
     stored = write_table(rows, output_path(spark, "cleaned", "by_week"), partition_by=["week"])
     return stored.select("week", *C.CLEAN_COLUMNS)

@@ -12,10 +12,10 @@ from sensorscope.context import output_path
 from sensorscope.functions.timestamps import week_label
 from sensorscope.operators import distributions as D
 from sensorscope.operators.reshape import empty_columns as find_empty_columns
-from sensorscope.operators.reshape import to_long
+from sensorscope.operators.reshape import drop_columns, to_long
 from sensorscope.plans.cleaning import cleaned_readings
 from sensorscope.sources.sinks import write_table
-from sensorscope.sources.tables import DATASETS, TIME_COLUMN, WQ_READINGS, load_dataset
+from sensorscope.sources.tables import DATASETS, TIME_COLUMN, WQ_OPTIONAL, WQ_READINGS, load_dataset, read_table
 
 PREPARED = ("water_quality", "sru")
 
@@ -112,6 +112,12 @@ def empty_columns(spark: SparkSession, source_dir: str, datasets=("water_quality
     return spark.createDataFrame(rows, "dataset string, column_name string, position int")
 
 
+def drop_named_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Water-quality readings without the optional columns, which may be absent, and without their time."""
+    readings = drop_columns(read_table(spark, source_dir, "wq_readings"), WQ_OPTIONAL)
+    return drop_columns(readings, ["Timestamp"], strict=True)
+
+
 def validate_readings_table(spark: SparkSession, source_dir: str, datasets=PREPARED) -> DataFrame:
     """Per dataset: a time column exists, its values are all present, and numeric data exists."""
     rows = []

@@ -30,7 +30,7 @@ def add_time_axis(df: DataFrame, file_col: str, order_col: str, start: str = AXI
 
 def write_per_file(df: DataFrame, file_col: str, order_col: str, path: str) -> None:
     """One CSV folder per source file, rows in file order, Timestamp first, no index column."""
-    cols = [c for c in df.columns if c != file_col]
+    cols = [c for c in df.columns if c not in (file_col, order_col)]
     ordered = df.repartitionByRange(file_col, order_col).sortWithinPartitions(file_col, order_col)
     write_csv(ordered.select(file_col, *cols), path, partition_by=[file_col])
 

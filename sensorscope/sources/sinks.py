@@ -3,7 +3,7 @@
 Every store goes to a new folder ``<path>/run-<UTC time>-<id>``, written with
 ``mode("error")``: a run never replaces or removes what an earlier run stored, and
 the DataFrame a job returns keeps reading its own run even if the job runs again.
-The run folders sort by time, so the latest is the last one listed.
+The run folders sort by time; ``read_latest`` reads the last complete one.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -36,6 +36,17 @@ def write_table(df: DataFrame, path: str, partition_by=None, run: str | None = N
     return df.sparkSession.read.parquet(target)
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The table as the last complete run stored it; earlier runs below ``path`` are not read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = sorted(s.getPath().toString() for s in files.listStatus(folder) if s.getPath().getName().startswith("run-"))
+    complete = [r for r in runs if files.exists(spark._jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    if not complete:
+        raise FileNotFoundError(f"no complete run below {path}")
+    return spark.read.parquet(complete[-1])
+
+
 def write_csv(df: DataFrame, path: str, partition_by=None, run: str | None = None) -> str:
     """CSV with a header row and no index column in a new run folder; returns that folder.
 

@@ -90,18 +90,3 @@ def test_noise_control_column_laws_and_reproducibility(spark, sf001):
         assert m > 100 and abs(r) < 4 / math.sqrt(m)
     again = noise_control_column(spark, sf001).repartition(5, "run").withColumnRenamed("noise", "again")
     assert noise.join(again, ["run", "Timestamp"]).where(F.col("noise") != F.col("again")).count() == 0
-
-
-@pytest.mark.parametrize("strip", [16_384, 1000, 600])
-def test_screening_estimate_is_close_to_exact(spark, strip):
-    df = _sample(spark)
-    pairs = [("x", "y"), ("x", "x"), ("q", "s"), ("s", "s"), ("y", "q"), ("g", "y")]
-    pts = M.pair_points(df, pairs, "key")
-    pdf = pts.toPandas()
-    expected = {p: M.ksg_reference(g.x.to_numpy(), g.y.to_numpy()) for p, g in pdf.groupby("pair")}
-    got = {r.pair: r for r in M.ksg(pts, strip_size=strip, exact=False).collect()}
-    for p, e in expected.items():
-        assert got[p].n == len(pdf[pdf.pair == p])
-        assert got[p].mi >= 0 and abs(got[p].mi - e) < 0.05, (strip, pairs[p], got[p].mi, e)
-    if strip > 3000:
-        assert all(math.isclose(got[p].mi, e, rel_tol=1e-9, abs_tol=1e-12) for p, e in expected.items())

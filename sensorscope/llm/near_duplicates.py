@@ -7,8 +7,9 @@
    size yields no more pairs than rows.  Pairs whose signatures agree often enough, after
    allowing for chance collisions of four-bit values, join documents into groups; a second look
    at buckets that hold several groups joins those that have a likely pair between them.
-4. Every link has both ends in one group.  There whole texts are compared, block by block, and
-   only true links make the final components.
+4. Every link has both ends in one group.  There whole texts are compared, first with one centre
+   and in blocks; what is not connected with the centre then meets the whole group.  Only true
+   links make the final components.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ WORDS_IN_SIGNATURE = MINIMA * KEPT_BITS // 64
 #: Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 MARGIN = 4.0
 HASHED_AT_ONCE = 4096
-#: Documents in a block; a task compares two blocks.
+#: Documents in a block; a task compares two blocks at most.
 BLOCK = 400
 COLUMNS_AT_ONCE = 4096
 
@@ -139,21 +140,64 @@ def linked_texts(texts: list[str], percent: int) -> np.ndarray:
         first = new
 
 
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK).cast("int")
+
+
+def meetings(placed: DataFrame) -> DataFrame:
+    """``places`` (``i``, ``j``) where documents meet, so that all pairs across the components of a group do.
+
+    ``placed`` has ``group``, ``doc_id`` and ``component``.  Of such a pair at least one end lies outside the
+    component of the group's centre.  So only these outsiders meet the whole group, block by block, and a
+    large group that hangs together costs no more than its rows.  Groups of one component are left out.
+    """
+    order = F.xxhash64("doc_id")
+    homes = placed.groupBy("group").agg(F.min_by("component", order).alias("home"))
+    told = placed.join(homes, "group").withColumn("outside", F.col("component") != F.col("home"))
+    sizes = told.groupBy("group").agg(
+        _blocks(F.count(F.lit(1))).alias("all"), _blocks(F.count_if("outside")).alias("outsiders")
+    ).where("outsiders > 0")
+
+    def along(blocks: str, place) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), place)
+
+    def own(blocks: str) -> Column:
+        return F.pmod(order, F.col(blocks)).cast("int")
+
+    as_member = along("outsiders", lambda i: F.struct(i.alias("i"), own("all").alias("j")))
+    as_outsider = along("all", lambda j: F.struct(own("outsiders").alias("i"), j.alias("j")))
+    places = F.when(F.col("outside"), F.array_union(as_member, as_outsider)).otherwise(as_member)
+    return told.join(sizes, "group").select("group", "doc_id", "component", places.alias("places"))
+
+
+def likely_across(placed: DataFrame, signature: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of components that have a likely pair of documents in one of the buckets (``group``)."""
+    least = _least_agreeing(percent)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        component = rows["component"].to_numpy()
+        words = np.array(rows["signature"].to_pylist(), np.int64).view(np.uint64)
+        agreeing = np.full((len(words), len(words)), MINIMA, np.int16)
+        for word in words.T:
+            differ = word[:, None] ^ word
+            differ |= differ >> np.uint64(1)
+            differ |= differ >> np.uint64(2)
+            agreeing -= np.bitwise_count(differ & np.uint64(0x1111111111111111))
+        a, b = np.nonzero((agreeing >= least) & (component[:, None] < component))
+        pairs = np.unique(np.stack([component[a], component[b]]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    met = meetings(placed).join(signature, "doc_id").select("group", "component", "signature", F.inline("places"))
+    return met.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def confirmed_links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect what is truly linked within each group (``node``, ``component``).
 
-    A large group is dealt into blocks, and every pair of blocks is compared by a task of its own, so
-    no task holds more than two blocks and no pair of documents becomes a row.
+    No task holds more than two blocks of documents, and no pair of documents becomes a row.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    # blocks meet themselves on the way, so only a group of one block needs a pair of its own
-    pairs = F.filter(pairs, lambda p: (p["i"] != p["j"]) | (F.col("blocks") == 1))
-    texts = dealt.select(F.col("node").alias("doc_id"), "component", pairs.alias("pairs")).join(docs, "doc_id").select(
-        "doc_id", "text", "component", F.inline("pairs")
-    )
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    texts = stage(docs.join(groups.select("doc_id"), "doc_id"), "group_texts")
 
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["doc_id"].to_numpy()
@@ -161,7 +205,23 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFra
         other = first != np.arange(len(ids))
         return pa.table({"a": ids[other], "b": ids[first[other]]})
 
-    return texts.groupBy("component", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    def links(placed: DataFrame) -> DataFrame:
+        met = texts.join(placed.select("doc_id", "group", "places"), "doc_id").select("doc_id", "text", "group", F.inline("places"))
+        return stage(met.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint"), "confirmed")
+
+    order = F.xxhash64("doc_id")
+    sizes = groups.groupBy("group").agg(_blocks(F.count(F.lit(1))).alias("blocks"), F.min(order).alias("centre"))
+    dealt = groups.join(sizes, "group")
+    blocks = F.when(order == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(order, F.col("blocks")).cast("int"))
+    )
+    found = links(dealt.withColumn("places", F.transform(blocks, lambda j: F.struct(F.lit(0).alias("i"), j.alias("j")))))
+    large = dealt.where("blocks > 1").select("doc_id", "group")
+    if large.isEmpty():
+        return found
+    placed = large.join(connected_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = stage(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    return found.union(links(meetings(placed)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -182,24 +242,21 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     signature = own.select("doc_id", "signature")
     is_likely = _agreeing("signature", "other_signature") >= _least_agreeing(percent)
 
-    # ids hashed one to one, so that a bucket's leader is neither its oldest nor its newest row
-    in_buckets = own.select("doc_id", F.explode("bands").alias("bucket")).withColumn("order", F.xxhash64("doc_id"))
-    leaders = in_buckets.groupBy("bucket").agg(F.min("order").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    led = in_buckets.join(leaders, "bucket").where("order > leader").select("doc_id", "leader").distinct()
+    # Most buckets hold one document, so only the others go on.  Their number grows with the corpus: no broadcast.
+    # Ids are hashed one to one, so that a bucket's leader is neither its oldest nor its newest row.
+    in_buckets = own.select("doc_id", F.explode("bands").alias("group"))
+    leaders = in_buckets.groupBy("group").agg(F.min(F.xxhash64("doc_id")).alias("leader"), F.count(F.lit(1)).alias("n"))
+    shared = stage(in_buckets.join(leaders.where("n > 1").drop("n").hint("merge"), "group"), "buckets")
+    led = shared.where(F.xxhash64("doc_id") > F.col("leader")).select("doc_id", "leader").distinct()
     leader = signature.select(F.xxhash64("doc_id").alias("leader"), F.col("doc_id").alias("b"), F.col("signature").alias("other_signature"))
     likely = led.join(signature, "doc_id").join(leader, "leader").where(is_likely).select(F.col("doc_id").alias("a"), "b")
     likely = stage(likely, "likely")
     groups = connected_components(likely)
 
     # likely pairs that no leader brought together: their groups become one
-    placed = own.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "signature", F.explode("bands").alias("bucket"), F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-    other = placed.select("bucket", F.col("signature").alias("other_signature"), F.col("component").alias("b"))
-    across = placed.withColumnRenamed("component", "a").join(other, "bucket").where((F.col("a") < F.col("b")) & is_likely)
-    across = stage(across.select("a", "b").distinct(), "likely")
+    placed = shared.select("doc_id", "group").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = stage(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    across = stage(likely_across(placed, signature, percent), "likely")
     if not across.isEmpty():
         groups = connected_components(likely.union(across))
 

@@ -25,6 +25,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_SHORTEST = 15
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}.items() for country in countries.split()}
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9]|[.-][0-9])")
 
 SPEAKS_FOR = re.compile(r"\b(?:phone|tel|telephone|mobile|cell|call|fax|whatsapp|telefon|handy|anruf|téléphone|appel|teléfono|móvil|llame)\b", re.I)
@@ -61,6 +68,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check.
+
+    Words in capitals and numbers may follow, and look like more of the account number; so every word end is
+    tried, first the one that gives the country's length, then from the last one back.  The search goes on
+    right after the number.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        start, at = m.start(), m.start() + 1
+        tried = [(w.start(), text[start:w.start()].replace(" ", "")) for w in WORD_END.finditer(text, start, m.end())]
+        for end, account in sorted(tried, key=lambda x: (len(x[1]) != IBAN_LENGTHS.get(x[1][:2]), -x[0])):
+            if len(account) >= IBAN_SHORTEST and mod97(account):
+                yield start, end
+                at = end
+                break
+
+
+def _local_phones(text: str) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in LOCAL_PHONE.finditer(text) if 7 <= len(_digits(m[0])) <= 12)
+
+
 def _context(text: str, start: int, end: int) -> float:
     near = text[max(0, start - CONTEXT_CHARS): start] + " " + text[end: end + CONTEXT_CHARS]
     return CONTEXT_WEIGHT * (bool(SPEAKS_FOR.search(near)) - bool(SPEAKS_AGAINST.search(near)))
@@ -79,15 +108,12 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         if 10 <= len(_digits(m[0])) <= 15:
             found.append(("phone", *m.span(), CERTAIN))
     taken = [(s, e) for _, s, e, _ in found]
-    for kind, pattern, prior, valid in (
-        ("iban", IBAN, CERTAIN, lambda x: mod97(x.replace(" ", ""))),
-        ("local_phone", LOCAL_PHONE, UNSURE, lambda x: 7 <= len(_digits(x)) <= 12),
-    ):
-        for m in pattern.finditer(text):
-            if valid(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
-                score = min(1.0, prior + _context(text, *m.span()))
+    for kind, prior, spans in (("iban", CERTAIN, _accounts(text)), ("local_phone", UNSURE, _local_phones(text))):
+        for start, end in spans:
+            if not any(s < end and start < e for s, e in taken):
+                score = min(1.0, prior + _context(text, start, end))
                 if score >= ACCEPTED:
-                    found.append((kind, *m.span(), score))
+                    found.append((kind, start, end, score))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -29,9 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that later documents repeat; those left without words go."""
-    kept = _with_text(docs, line_dedup.drop_repeated_lines(docs), "kept_text")
-    return kept.where(F.btrim("text", F.lit(texts.ASCII_SPACE)) != "")
+    """All documents, without the lines that many of them repeat; some may be left without words."""
+    return _with_text(docs, line_dedup.drop_repeated_lines(docs), "kept_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

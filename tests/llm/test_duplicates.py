@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from sensorscope.llm import fingerprints, line_dedup, near_duplicates
 from sensorscope.llm.components import connected_components
 from sensorscope.llm.texts import documents
@@ -81,3 +82,12 @@ def test_fingerprints_agree_for_equal_texts_and_partly_for_edited_ones(make, odd
     prose = [r for k, r in own.items() if len(odd_texts[k - 1] or "") > 200]
     assert sum(r["near_edited"] for r in prose) > 3 * sum(r["near_next"] for r in prose)
     assert fingerprints.fingerprint_stability(documents(make([]))).count() == 0
+
+
+def test_documents_without_words_stay_when_shared_lines_go(spark, make):
+    shared = "a made-up license line that every one of these documents repeats in full"
+    texts = [None, "", " \n\t ", *[shared] * 40, f"{shared}\nown words"]
+    docs = make(texts)
+    rows = corpus_pipeline.drop_shared_lines(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(1, len(texts) + 1))
+    assert sum(r["text"] == "" for r in rows) > 30

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorscope.context import join_small, output_path
+from sensorscope.context import join_small, output_path, stage
 from sensorscope.functions.timestamps import repair_timestamp, time_kind, week_label
 from sensorscope.operators import cleaning as C
 from sensorscope.operators.ordinal import with_ordinal
 from sensorscope.sources.sinks import run_folder, write_csv, write_table
 from sensorscope.sources.tables import WQ_OPTIONAL, WQ_READINGS, read_table
+from sensorscope.sources.workbooks import sheet_rows
 
 ORDER = ("Timestamp", "delivery_id", "sheet_index", "row_no")
 
@@ -65,6 +66,26 @@ def clean_workbook_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def workbook_files_to_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read workbook files from their bytes, clean all their sheet rows and number them by time.
+
+    Stores the readings, the files that cannot be read, and sheets, rows read and rows dropped per file
+    below ``workbook_files`` under the output root, and returns the stored readings.
+    """
+    decoded = stage(sheet_rows(read_table(spark, source_dir, "workbook_files")), "sheet_rows")
+    files = decoded.where(F.col("row_no").isNull())
+    raw = decoded.where(F.col("row_no").isNotNull()).withColumnRenamed("file_id", "delivery_id")
+    numbered = with_ordinal(C.clean_rows(raw), ORDER, name="position").withColumnRenamed("delivery_id", "file_id")
+    columns = ["file_id" if c == "delivery_id" else c for c in C.CLEAN_COLUMNS]
+    stored = write_table(numbered.select("position", *columns), output_path(spark, "workbook_files", "readings"))
+    unread = files.where(F.col("problem").isNotNull()).select("file_id", "path", "problem")
+    write_table(unread, output_path(spark, "workbook_files", "unreadable"))
+    counts = C.cleaning_audit(raw).select(F.col("delivery_id").alias("file_id"), "rows_in", "rows_dropped")
+    audit = files.where(F.col("problem").isNull()).select("file_id", "path", "n_sheets").join(counts, "file_id", "left")
+    write_table(audit.fillna(0, ["rows_in", "rows_dropped"]), output_path(spark, "workbook_files", "audit"))
+    return stored
+
+
 def workbook_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivery: sheets, rows in, rows dropped and kept, optional columns dropped and kept."""
     return C.cleaning_audit(_raw(spark, source_dir))

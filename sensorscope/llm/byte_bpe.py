@@ -9,7 +9,6 @@ boundaries, and the pieces are encoded in parallel.  Texts of one chunk are one
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from array import array
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorscope.context import stage
-from sensorscope.llm.texts import documents, map_texts
+from sensorscope.llm.texts import documents, map_texts, once_in_worker
 from sensorscope.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -28,7 +27,7 @@ CHUNK_CHARS, OVERLAP_CHARS = 65_536, 2_048
 LOOKAHEAD = 3
 
 
-@functools.lru_cache(maxsize=2)
+@once_in_worker
 def _encoding(ranks_path: str, pattern: str):
     import tiktoken
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorscope.context import stage
-from sensorscope.llm.texts import documents, hash_words, map_texts
+from sensorscope.llm.texts import documents, hash_words, map_texts, shared
 from sensorscope.sources.tables import read_table
 
 DEPTH = 5
@@ -267,7 +267,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     asked = grams.agg(F.sum("asked")).first()[0] or 0
     is_common_gram = F.col("asked") >= GRAM_SHARE * asked
     common_grams = grams.where(is_common_gram).orderBy(F.desc("asked")).select("key", "score").toPandas()
-    model = docs.sparkSession.sparkContext.broadcast((
+    model = shared(docs.sparkSession, (
         CommonScores(common_grams["key"].to_numpy(np.int64), common_grams["score"].to_numpy(float)),
         common["word"].to_numpy(), np.log10(common["c"].to_numpy() + 1.0), int(ends),
     ))
@@ -276,7 +276,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
     def compute(texts: list) -> list:
-        scores, known, logs, end_count = model.value
+        scores, known, logs, end_count = model()
         normal = [_normal(t or "") for t in texts]
         grams, starts = _grams(normal)
         found, rare = scores.find(grams)

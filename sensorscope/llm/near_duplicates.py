@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorscope.context import stage
 from sensorscope.llm.components import connected_components
-from sensorscope.llm.texts import documents, hash_words, map_texts
+from sensorscope.llm.texts import documents, hash_words, map_texts, once_in_worker
 from sensorscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -57,7 +56,7 @@ def shingle_set(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed)
 
 
-@functools.lru_cache(maxsize=1)
+@once_in_worker
 def _multipliers() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 2**63, (MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -10,7 +10,6 @@ last.  Every rest then finds its place from its rank among the rests of its leng
 
 from __future__ import annotations
 
-import functools
 import os
 import unicodedata
 from array import array
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorscope.context import stage
-from sensorscope.llm.texts import documents, map_texts
+from sensorscope.llm.texts import documents, map_texts, once_in_worker
 from sensorscope.sources.tables import read_table
 
 CAPACITY = 4096
@@ -84,7 +83,7 @@ def _packed(ids) -> bytes:
     return array("I", ids).tobytes()
 
 
-@functools.lru_cache(maxsize=1)
+@once_in_worker
 def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import pickle
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +20,37 @@ ASCII_SPACE = " \t\n\v\f\r"
 ROWS_AT_ONCE = 256
 
 
+def once_in_worker(make: Callable) -> Callable:
+    """Remember the last result of ``make`` for as long as the Python process lives.
+
+    Tasks carry this package's code by value, so that executors need not have it installed.  What a
+    module remembers is then new in every task, hence a place outside all modules.
+    """
+
+    @functools.wraps(make)
+    def made(*args):
+        kept = vars(sys).setdefault("_kept_in_worker", {})
+        name = make.__module__, make.__qualname__
+        if name not in kept or kept[name][0] != args:
+            kept[name] = args, make(*args)
+        return kept[name][1]
+
+    return made
+
+
+def shared(spark: SparkSession, value) -> Callable:
+    """Broadcast ``value`` and return a function that gives it in tasks, classes of this package included."""
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    read: list = []
+
+    def get():
+        if not read:
+            read.append(pickle.loads(data.value))
+        return read[0]
+
+    return get
+
+
 def documents(docs: DataFrame, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
     """Only the id and the text, under their usual names; a null text becomes an empty one."""
     return docs.select(
@@ -57,7 +91,7 @@ _IS_SPACE = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
 _BASE = 0x9E3779B97F4A7C15
 
 
-@functools.lru_cache(maxsize=1)
+@once_in_worker
 def _powers(at_least: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
     up, down = (np.full(at_least, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 2**64)))

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorscope.llm.texts import documents, map_texts
+from sensorscope.llm.texts import documents, map_texts, shared
 from sensorscope.sources.tables import read_table
 
 #: Labelled documents of each class used for learning at most, whatever the table's size.
@@ -195,11 +195,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SA
     known = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     rows = [(r["text"] or "", r["toxic"] == 1) for r in known.orderBy(F.xxhash64("doc_id")).collect()]
     model = fit([t for t, _ in rows], [y for _, y in rows])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    tagger = shared(docs.sparkSession, model)
     memory: dict[str, WordScores] = {}
 
     def compute(texts: list) -> list:
-        field_ = shared.value
+        field_ = tagger()
         scores = memory.setdefault("words", WordScores(field_.weights))
         return list(score_texts(field_, scores, [t or "" for t in texts]))
 

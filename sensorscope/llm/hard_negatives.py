@@ -271,7 +271,7 @@ def hard_negatives(
 
     Rows with a null id, label, vector or component take no part, nor do those with a component that
     is not finite or with vectors so long that scores would leave 64 bits.  A shorter vector counts as
-    if zeros followed.  Of rows that share an id the least by label and vector is taken.  Anchors
+    if zeros followed.  Of rows that share an id one of the smallest label is taken, always the same.  Anchors
     without positives or negatives have no rows; an empty table gives none.
     """
     spark = vectors.sparkSession

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorscope.operators import mutual_info as M
+from sensorscope.operators.sweep import BELOW, UP_TO, VALUE, count_values
 from sensorscope.plans import mutual_information as MI
 
 
@@ -90,3 +91,25 @@ def test_noise_control_column_laws_and_reproducibility(spark, sf001):
         assert m > 100 and abs(r) < 4 / math.sqrt(m)
     again = noise_control_column(spark, sf001).repartition(5, "run").withColumnRenamed("noise", "again")
     assert noise.join(again, ["run", "Timestamp"]).where(F.col("noise") != F.col("again")).count() == 0
+
+
+def test_one_value_filling_several_strips_equals_brute_force(spark):
+    rng = np.random.default_rng(8)
+    n = 1200
+    # two thirds of x and half of y are stuck at one value, in runs that overlap
+    x = np.where(np.arange(n) < 800, 500, rng.integers(0, 1000, n))
+    y = np.where(np.arange(n) >= 600, 70, rng.integers(0, 1000, n))
+    expected = M.ksg_reference(x, y)
+    assert math.isclose(M.ksg(_points(spark, x, y), strip_size=100, cell_size=16).first().mi, expected, rel_tol=1e-9)
+
+
+def test_counts_below_bounds_equal_plain_counts(spark):
+    rng = np.random.default_rng(9)
+    # one value makes up half of a group
+    values = [(g, int(v), VALUE, i) for g in (0, 1) for i, v in enumerate(np.where(rng.random(400) < 0.5, 5, rng.integers(0, 12, 400)))]
+    bounds = [(g, int(v), kind, i) for g in (0, 1, 2) for kind in (BELOW, UP_TO) for i, v in enumerate(rng.integers(-2, 14, 60))]
+    rows = spark.createDataFrame(values + bounds, "group int, at long, kind int, id long")
+    got = {(r["group"], r["kind"], r["id"]): r["count"] for r in count_values(rows, groups=3, partitions=7).collect()}
+    for g, at, kind, i in bounds:
+        assert got[g, kind, i] == sum(v < at + (kind == UP_TO) for group, v, _, _ in values if group == g)
+    assert len(got) == len(bounds)

@@ -1,21 +1,19 @@
 """Least-squares and partial-least-squares soft sensors from one covariance aggregate.
 
 A linear soft sensor needs only the means and the covariance matrix of its inputs
-and target over the training rows.  Those come from a single Spark aggregate (one
-``covar_pop`` per pair, computed with Spark's numerically stable merges); the p x p
+and target over the training rows.  Those come from merged co-moment matrices; the p x p
 solve then runs on the driver, whose input size depends on the number of inputs,
 never on the number of rows.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorscope.functions.parsing import clean_double
+from sensorscope.operators.comoments import COUNT, MEAN, PRODUCTS, co_moments, nothing, packed, unpacked
 
 
 class Moments:
@@ -27,6 +25,13 @@ class Moments:
         self.mean = mean
         self.cov = cov
 
+    @classmethod
+    def read(cls, moments: bytes, columns) -> Moments:
+        """From the packed co-moments of complete rows."""
+        m = unpacked(moments)
+        n = int(m[COUNT, 0, 0])
+        return cls(n, columns, m[MEAN, :, 0].copy(), m[PRODUCTS] / max(1, n))
+
     def split(self, target: str):
         idx = [i for i, c in enumerate(self.columns) if c != target]
         t = self.columns.index(target)
@@ -43,20 +48,9 @@ def complete_rows(df: DataFrame, columns) -> DataFrame:
 
 
 def moments(df: DataFrame, columns, where: Column | None = None) -> Moments:
-    """One aggregate: n, means and population covariances of complete rows."""
-    columns = list(columns)
-    rows = complete_rows(df, columns) if where is None else complete_rows(df.where(where), columns)
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(f"`{c}`").alias(f"m{i}") for i, c in enumerate(columns)]
-    aggs += [F.covar_pop(f"`{columns[i]}`", f"`{columns[j]}`").alias(f"c{i}_{j}") for i, j in pairs]
-    r = rows.agg(*aggs).first()
-    k = len(columns)
-    cov = np.zeros((k, k))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
-    mean = np.array([r[f"m{i}"] or 0.0 for i in range(k)])
-    return Moments(int(r["n"]), columns, mean, cov)
+    """n, means and population covariances of complete rows."""
+    found = co_moments(df if where is None else df.where(where), columns, complete=True).first()
+    return Moments.read(found["moments"] if found else packed(nothing(len(list(columns)))), columns)
 
 
 def ols(m: Moments, target: str, ridge: float = 0.0):

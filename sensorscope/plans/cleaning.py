@@ -18,7 +18,7 @@ from sensorscope.operators import cleaning as C
 from sensorscope.operators.ordinal import with_ordinal
 from sensorscope.sources.sinks import run_folder, write_csv, write_table
 from sensorscope.sources.tables import WQ_OPTIONAL, WQ_READINGS, read_table
-from sensorscope.sources.workbooks import sheet_rows
+from sensorscope.sources.workbooks import readable_rows, sheet_rows
 
 ORDER = ("Timestamp", "delivery_id", "sheet_index", "row_no")
 
@@ -74,7 +74,7 @@ def workbook_files_to_readings(spark: SparkSession, source_dir: str) -> DataFram
     """
     decoded = stage(sheet_rows(read_table(spark, source_dir, "workbook_files")), "sheet_rows")
     files = decoded.where(F.col("row_no").isNull())
-    raw = decoded.where(F.col("row_no").isNotNull()).withColumnRenamed("file_id", "delivery_id")
+    raw = readable_rows(decoded).withColumnRenamed("file_id", "delivery_id")
     numbered = with_ordinal(C.clean_rows(raw), ORDER, name="position").withColumnRenamed("delivery_id", "file_id")
     columns = ["file_id" if c == "delivery_id" else c for c in C.CLEAN_COLUMNS]
     stored = write_table(numbered.select("position", *columns), output_path(spark, "workbook_files", "readings"))
@@ -86,6 +86,20 @@ def workbook_files_to_readings(spark: SparkSession, source_dir: str) -> DataFram
     return stored
 
 
+def station_history_from_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One prepared history per station; what was delivered last replaces what earlier deliveries said.
+
+    Of the cleaned rows of one station and time the one delivered last counts whole: by delivery time, then
+    delivery, sheet and row number.  ``n_rows`` says how many there were.  The order in which deliveries are
+    read makes no difference.  Rows of deliveries that are not listed are left out.
+    """
+    listed = read_table(spark, source_dir, "workbook_deliveries").select("delivery_id", "station", "delivered_at")
+    rows = join_small(C.clean_rows(_raw(spark, source_dir)), listed, "delivery_id")
+    last = F.max_by(F.struct(*WQ_READINGS, "delivery_id"), F.struct("delivered_at", "delivery_id", "sheet_index", "row_no"))
+    merged = rows.groupBy("station", "Timestamp").agg(last.alias("last"), F.count(F.lit(1)).alias("n_rows"))
+    return write_table(merged.select("station", "Timestamp", "last.*", "n_rows"), output_path(spark, "prepared", "station_history"))
+
+
 def workbook_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivery: sheets, rows in, rows dropped and kept, optional columns dropped and kept."""
     return C.cleaning_audit(_raw(spark, source_dir))
@@ -269,3 +283,15 @@ FROM (SELECT delivery_id, sheet_index, max(sheet_name) AS sheet_name, count(*) A
       FROM wq_sheet_rows GROUP BY delivery_id, sheet_index) s
 LEFT JOIN workbook_deliveries d USING (delivery_id)
 """
+
+# DuckDB SQL of station_history_from_deliveries.
+STATION_HISTORY_SQL = TYPED_SHEET_ROWS_SQL + """
+SELECT station, ts AS "Timestamp", "ph", "Temp", "Cond", "DO", "Turbidity", delivery_id, n_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY station, ts) AS n_rows,
+             row_number() OVER (PARTITION BY station, ts
+                                ORDER BY delivered_at DESC, delivery_id DESC, sheet_index DESC, row_no DESC) AS age
+      FROM typed JOIN workbook_deliveries USING (delivery_id)
+      WHERE ts IS NOT NULL AND "ph" IS NOT NULL AND "Temp" IS NOT NULL AND "Cond" IS NOT NULL
+        AND "DO" IS NOT NULL AND "Turbidity" IS NOT NULL)
+WHERE age = 1
+"""

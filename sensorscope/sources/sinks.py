@@ -3,16 +3,21 @@
 Every store goes to a new folder ``<path>/run-<UTC time>-<id>``, written with
 ``mode("error")``: a run never replaces or removes what an earlier run stored, and
 the DataFrame a job returns keeps reading its own run even if the job runs again.
-The run folders sort by time; ``read_latest`` reads the last complete one.
+The run folders sort by time; ``read_latest`` reads the last complete one.  A table below the
+output root can also be read by name: ``spark.table("sensorscope_cleaned_readings")`` is what the
+last run stored below ``cleaned/readings``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorscope.context import output_root
+
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -26,14 +31,26 @@ def _run_path(path: str, run: str | None) -> str:
     return f"{path.rstrip('/')}/{run or run_folder()}"
 
 
+def table_name(spark: SparkSession, path: str) -> str | None:
+    """The name by which the table below ``path`` is found in the catalog; None outside the output root."""
+    root = output_root(spark).rstrip("/") + "/"
+    return "sensorscope_" + re.sub(r"\W+", "_", path.removeprefix(root).strip("/")).lower() if path.startswith(root) else None
+
+
 def write_table(df: DataFrame, path: str, partition_by=None, run: str | None = None) -> DataFrame:
-    """Store ``df`` as Parquet in a new run folder below ``path`` and return the stored table."""
+    """Store ``df`` as Parquet in a new run folder below ``path`` and return the stored table.
+
+    Once it is complete the table's name in the catalog moves to this run; earlier runs stay where they are.
+    """
     target = _run_path(path, run)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    spark = df.sparkSession
+    if name := table_name(spark, path):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{target}`")
+    return spark.read.parquet(target)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sensorscope.context import join_small
 from sensorscope.sources.tables import WQ_OPTIONAL, WQ_READINGS
 
 CELLS = ("Timestamp", *WQ_READINGS, *WQ_OPTIONAL)
 FIELDS = "file_id bigint, path string, n_sheets int, problem string, sheet_index int, row_no bigint, " + ", ".join(f"`{c}` string" for c in CELLS)
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, IndexError, ValueError, NotImplementedError, RuntimeError)
 ROWS_AT_ONCE = 10_000
 
 
@@ -69,14 +69,18 @@ def _rows(sheet: io.BufferedIOBase, shared: list[str]) -> Iterator[tuple[int, di
             above.clear()
 
 
-def read_workbook(content: bytes) -> tuple[int, list[tuple]]:
-    """The number of sheets, and sheet index, row number and ``CELLS`` of every row below the column names."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = next(path for kind, path in _related(archive, "").values() if kind == "officeDocument")
-        parts = _related(archive, book)
-        shared = [_text(s) for kind, path in parts.values() if kind == "sharedStrings" for s in ElementTree.fromstring(archive.read(path)).findall("{*}si")]
-        sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
-        found = []
+def read_workbook(content: bytes) -> tuple[int, Iterator[tuple]]:
+    """The number of sheets, and sheet index, row number and ``CELLS`` of every row below the column names.
+
+    Rows are decoded as they are asked for; a broken part raises an error only when it is reached.
+    """
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book = next(path for kind, path in _related(archive, "").values() if kind == "officeDocument")
+    parts = _related(archive, book)
+    shared = [_text(s) for kind, path in parts.values() if kind == "sharedStrings" for s in ElementTree.fromstring(archive.read(path)).findall("{*}si")]
+    sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
+
+    def rows() -> Iterator[tuple]:
         for index, sheet in enumerate(sheets):
             kind, path = parts[next(v for k, v in sheet.items() if k.endswith("}id"))]
             if kind != "worksheet":
@@ -87,31 +91,41 @@ def read_workbook(content: bytes) -> tuple[int, list[tuple]]:
                     if number == 1:
                         columns = {(name or "").strip(): column for column, name in cells.items()}
                     elif any(v is not None for v in cells.values()):
-                        found.append((index, number, *[cells.get(columns.get(c)) for c in CELLS]))
-        return len(sheets), found
+                        yield (index, number, *[cells.get(columns.get(c)) for c in CELLS])
+
+    return len(sheets), rows()
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
     """All sheet rows of the files, cells as text.
 
-    Each file also has one row without a ``row_no``, with its number of sheets or with the problem that
-    kept it from being read; such a file has no other rows.
+    After its rows each file has one without a ``row_no``, with its number of sheets or with the problem
+    that kept it from being read, whatever that was.  A task holds a few thousand rows of a file at a
+    time, so a file that breaks late has rows already; :func:`readable_rows` leaves them out.
     """
     schema = StructType.fromDDL(FIELDS)
     arrow = to_arrow_schema(schema)
 
+    def table(rows) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, path, content in zip(*(batch.column(c) for c in ("file_id", "path", "content"))):
                 own = (file_id.as_py(), path.as_py())
                 try:
-                    n_sheets, found = read_workbook(content.as_py() or b"")
-                    rows = [(*own, n_sheets, None, *[None] * (2 + len(CELLS)))]
-                except (*UNREADABLE, StopIteration) as problem:
-                    rows, found = [(*own, None, repr(problem), *[None] * (2 + len(CELLS)))], []
-                rows += [(*own, None, None, *r) for r in found]
-                for k in range(0, len(rows), ROWS_AT_ONCE):
-                    columns = zip(*rows[k: k + ROWS_AT_ONCE])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+                    n_sheets, rows = read_workbook(content.as_py() or b"")
+                    for some in batched(rows, ROWS_AT_ONCE):
+                        yield table([(*own, None, None, *r) for r in some])
+                    problem = None
+                except Exception as error:
+                    n_sheets, problem = None, repr(error)
+                yield table([(*own, n_sheets, problem, *[None] * (2 + len(CELLS)))])
 
     return files.select("file_id", "path", "content").mapInArrow(run, schema)
+
+
+def readable_rows(decoded: DataFrame) -> DataFrame:
+    """The sheet rows of the files that could be read to their end."""
+    broken = decoded.where("problem IS NOT NULL").select("file_id").distinct()
+    return join_small(decoded.where("row_no IS NOT NULL"), broken, "file_id", how="left_anti")

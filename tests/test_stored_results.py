@@ -11,7 +11,7 @@ from sensorscope.context import output_path
 from sensorscope.operators.profile import profile, profile_from_counts
 from sensorscope.operators.reshape import drop_columns
 from sensorscope.plans import cleaning, csv_jobs, distributions, timeaxis
-from sensorscope.sources.sinks import read_latest
+from sensorscope.sources.sinks import read_latest, write_table
 
 
 def _last_run(spark, *parts):
@@ -80,3 +80,11 @@ def test_named_columns_go(spark, odd_dir):
     assert distributions.drop_named_columns(spark, odd_dir).columns == ["station", "ph", "Temp", "Cond", "DO", "Turbidity"]
     with pytest.raises(ValueError, match="PH"):
         drop_columns(spark.createDataFrame([(1,)], "ph int"), ["PH"], strict=True)
+
+
+def test_a_plain_table_name_shows_the_last_run_only(spark):
+    path = output_path(spark, "made up", "table")
+    first = write_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, week string"), path, partition_by=["week"])
+    second = write_table(spark.createDataFrame([(3, "c", 0.5)], "id int, week string, more double"), path, partition_by=["week"])
+    assert [tuple(r) for r in spark.table("sensorscope_made_up_table").select("id", "week", "more").collect()] == [(3, "c", 0.5)]
+    assert first.count() == 2 and second.count() == 1

@@ -1,17 +1,10 @@
-"""Exact interpolated quantiles per group, without holding a group in one task.
+"""Exact interpolated quantiles per group by selection, without sorting a group or holding it in one task.
 
-``percentile(value, p, count)`` merges each group's whole value-count map in one
-task, so a week or a station holding a large share of the distinct values would be
-sorted by a single task.  Here the value-count table is range-partitioned on
-``(group, value)`` (a large group spans several partitions), each partition's
-per-group totals give offsets, and a running sum inside each partition gives every
-distinct value the span of ranks it occupies.  Only the few values at the ranks a
-quantile needs are then aggregated per group.
-
-When the largest group is known to hold few distinct values (at most
-``spark.sensorscope.quantile.maxValuesPerTask``, checked by one small aggregate),
-Spark's ``percentile`` is used instead: a bounded group fits one task, and that
-path saves the staging and the extra shuffles.
+Two histograms close in on the ranks that a quantile reads.  The first has 65,536 buckets from one power
+of two to the next.  Running sums over a group's buckets tell which of them hold a wanted rank, at most two
+per quantile.  Only the values in these are looked at again, now one by one.  Both steps shrink
+what moves before it is shuffled, so the same plan serves a week of one station and a table
+whose largest group holds most of the rows.
 
 Quantiles interpolate linearly at 0-based rank ``p * (n - 1)``, the rule of Spark's
 ``percentile`` and of NumPy's default, with the same arithmetic.
@@ -19,76 +12,67 @@ Quantiles interpolate linearly at 0-based rank ``p * (n - 1)``, the rule of Spar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorscope.context import join_small, stage
+#: Cuts a double to its leading 17 bits when multiplied in and taken out again.
+SPLITTER = 2.0**36 + 1
+#: Beyond this the product would overflow; such values are buckets of their own.
+LARGEST_SPLIT = 2.0**980
+
 
-MAX_VALUES_CONF = "spark.sensorscope.quantile.maxValuesPerTask"
-DEFAULT_MAX_VALUES = 1_000_000
+def _bucket(value: Column) -> Column:
+    """The value rounded to 17 leading bits, which never turns the order of two values around."""
+    scaled = value * F.lit(SPLITTER)
+    return F.when(F.abs(value) > LARGEST_SPLIT, value).otherwise(scaled + (value - scaled))
 
 
-def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value", weight: str = "cnt",
-                          names=None, partitions: int | None = None, max_in_task: int | None = None) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value", weight: str = "cnt", names=None) -> DataFrame:
     """``(keys..., n, <name per prob>...)`` from a ``(keys..., value, weight)`` table.
 
     ``counts`` holds present values, each ``(keys, value)`` once with a positive
-    weight (its number of readings).  ``max_in_task`` overrides the session's bound
-    on distinct values for the one-task path (0 always takes the distributed path).
+    weight (its number of readings).  A null key is a group like any other.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    spark = counts.sparkSession
-    limit = int(spark.conf.get(MAX_VALUES_CONF, str(DEFAULT_MAX_VALUES))) if max_in_task is None else max_in_task
-    if limit > 0:
-        largest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-        if largest is None or largest <= limit:
-            q = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]), F.col(weight))
-            return counts.groupBy(*keys).agg(F.sum(weight).alias("n"), q.alias("_q")).select(
-                *keys, F.col("n").cast("bigint").alias("n"), *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
-            )
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
-    tagged = stage(
-        counts.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("bigint").alias("_w"))
-        .repartitionByRange(n_parts, *order)
-        .withColumn("_pid", F.spark_partition_id()),
-        "quantile-counts",
+    rows = counts.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("bigint").alias("_w"))
+    rows = rows.withColumn("_bucket", _bucket(F.col("_v")))
+    group = Window.partitionBy(*(keys or [F.lit(0)]))
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_w")).select(
+        *keys, "_bucket", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_lo"), F.sum("_w").over(group).alias("n"), "_w"
+    ).withColumn("_hi", F.col("_lo") + F.col("_w"))
+    wanted = buckets.where(reduce(Column.__or__, [_holds(rank) for p in probs for rank in _ranks(p)]))
+    wanted = wanted.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bucket").alias("_of"), F.col("_lo").alias("_start"), "n")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys] + [F.col("_bucket") == F.col("_of")]
+    upto = F.sum("_w").over(Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    spans = rows.join(wanted, reduce(Column.__and__, same)).withColumn("_hi", F.col("_start") + upto).select(
+        *keys, "n", "_v", (F.col("_hi") - F.col("_w")).alias("_lo"), "_hi"
     )
-    chunks = tagged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_cw"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chunks = chunks.select(
-        "_pid", *keys,
-        F.coalesce(F.sum("_cw").over(before), F.lit(0)).alias("_start"),
-        F.sum("_cw").over(whole).alias("n"),
-    )
-    inside = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = join_small(tagged, chunks, on=["_pid", *keys]).select(
-        *keys, "n", "_v",
-        (F.col("_start") + F.sum("_w").over(inside) - F.col("_w")).alias("_lo"),
-        (F.col("_start") + F.sum("_w").over(inside)).alias("_hi"),
-    )
-    # the 0-based ranks each quantile reads: floor and ceiling of p * (n - 1)
-    picks, aggs = [], []
-    for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(p)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        picks += [(F.col("_lo") <= lo_rank) & (lo_rank < F.col("_hi")), (F.col("_lo") <= hi_rank) & (hi_rank < F.col("_hi"))]
-        aggs += [
-            F.max(F.when(picks[-2], F.col("_v"))).alias(f"_l{i}"),
-            F.max(F.when(picks[-1], F.col("_v"))).alias(f"_h{i}"),
-        ]
-    needed = spans.where(F.greatest(*[c.cast("int") for c in picks]) == 1)
-    grouped = needed.groupBy(*keys, "n").agg(*aggs)
+    aggs = [
+        F.max(F.when(_holds(rank), F.col("_v"))).alias(f"_{side}{i}")
+        for i, p in enumerate(probs) for side, rank in zip("lh", _ranks(p))
+    ]
+    grouped = spans.groupBy(*keys, "n").agg(*aggs)
     out = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+        lo_rank, hi_rank = _ranks(p)
         lo_v, hi_v = F.col(f"_l{i}"), F.col(f"_h{i}")
         q = F.when((lo_rank == hi_rank) | (lo_v == hi_v), lo_v).otherwise(
             (hi_rank - pos) * lo_v + (pos - lo_rank) * hi_v)
         out.append(q.alias(names[i]))
     return grouped.select(*keys, F.col("n").cast("bigint").alias("n"), *out)
+
+
+def _ranks(p: float) -> tuple[Column, Column]:
+    """The two 0-based ranks that a quantile reads."""
+    position = (F.col("n") - 1) * F.lit(p)
+    return F.floor(position), F.ceil(position)
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_lo") <= rank) & (rank < F.col("_hi"))

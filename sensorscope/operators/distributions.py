@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorscope.context import join_small
+from sensorscope.context import join_small, stage
 from sensorscope.operators.quantiles import quantiles_from_counts
 
 HIST_BINS = 30
@@ -173,9 +173,9 @@ def approx_box_stats(long: DataFrame, keys, accuracy: int = 10_000) -> DataFrame
     """
     keys = list(keys)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    quart = long.groupBy(*keys).agg(F.count("value").alias("n"), q.alias("_q")).select(
+    quart = stage(long.groupBy(*keys).agg(F.count("value").alias("n"), q.alias("_q")).select(
         *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
+    ), "approx-quartiles")
     outside = (F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high"))
     counted = join_small(long.select(*keys, "value"), fences(quart, keys), keys).groupBy(*keys).agg(
         F.sum(F.when(outside, 1).otherwise(0)).alias("n_outliers")
@@ -194,7 +194,8 @@ def fences(box: DataFrame, keys) -> DataFrame:
 def outliers(long: DataFrame, keys, box: DataFrame | None = None) -> DataFrame:
     """Rows of ``long`` strictly outside their group's box-plot fences, with the fences."""
     keys = list(keys)
-    box = box if box is not None else box_stats(long, keys)
+    if box is None:
+        box = stage(quantiles_from_counts(value_counts(long, keys), keys, [0.25, 0.75], names=["q1", "q3"]), "quartiles")
     f = fences(box, keys)
     joined = join_small(long, f, keys)
     return joined.where((F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorscope.context import join_small, output_path, stage
-from sensorscope.functions.timestamps import repair_timestamp, time_kind, week_label
+from sensorscope.functions.timestamps import week_label
 from sensorscope.operators import cleaning as C
 from sensorscope.operators.ordinal import with_ordinal
 from sensorscope.sources.sinks import run_folder, write_csv, write_table
@@ -38,14 +38,11 @@ def serial_examples(raw: DataFrame, per_delivery: int = 3) -> DataFrame:
     ``row_number() <= k`` lets Spark limit each group on the map side before the
     shuffle, so a large delivery never reaches one task whole.
     """
-    typed = raw.select(
-        "delivery_id", "sheet_index", "row_no", F.col("Timestamp").alias("serial_text"),
-        time_kind("Timestamp").alias("kind"), repair_timestamp("Timestamp").alias("ts"),
-    ).where(F.col("kind") == "serial")
+    serial = C.typed_with_cells(raw).where(F.col("time_kind") == "serial")
     w = Window.partitionBy("delivery_id").orderBy("sheet_index", "row_no")
-    return typed.withColumn("example", F.row_number().over(w)).where(F.col("example") <= per_delivery).select(
-        "delivery_id", F.col("example").cast("int").alias("example"), "sheet_index", "row_no", "serial_text",
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("converted"),
+    return serial.withColumn("example", F.row_number().over(w)).where(F.col("example") <= per_delivery).select(
+        "delivery_id", F.col("example").cast("int").alias("example"), "sheet_index", "row_no",
+        F.col("raw_timestamp").alias("serial_text"), F.date_format("Timestamp", "yyyy-MM-dd HH:mm:ss").alias("converted"),
     )
 
 
@@ -54,15 +51,16 @@ def clean_workbook_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Writes ``cleaned/readings`` (``read_latest`` reads the last run only), ``cleaned/rejected``,
     ``cleaned/audit``, ``cleaned/timestamp_formats`` and ``cleaned/serial_examples``
-    under the output root, and returns the stored readings table.
+    under the output root, and returns the stored readings table.  Cells are parsed once; all tables come
+    from the typed rows.
     """
-    raw = _raw(spark, source_dir)
-    numbered = with_ordinal(C.clean_rows(raw), ORDER, name="position")
+    typed = stage(C.typed_with_cells(_raw(spark, source_dir)), "typed-rows")
+    numbered = with_ordinal(typed.where(C.complete()).select(*C.CLEAN_COLUMNS), ORDER, name="position")
     stored = write_table(numbered.select("position", *C.CLEAN_COLUMNS), output_path(spark, "cleaned", "readings"))
-    write_table(C.rejected_rows(raw), output_path(spark, "cleaned", "rejected"))
-    write_table(C.cleaning_audit(raw), output_path(spark, "cleaned", "audit"))
-    write_table(C.timestamp_format_counts(raw), output_path(spark, "cleaned", "timestamp_formats"))
-    write_table(serial_examples(raw), output_path(spark, "cleaned", "serial_examples"))
+    write_table(C.rejected_rows(typed), output_path(spark, "cleaned", "rejected"))
+    write_table(C.cleaning_audit(typed), output_path(spark, "cleaned", "audit"))
+    write_table(C.timestamp_format_counts(typed), output_path(spark, "cleaned", "timestamp_formats"))
+    write_table(serial_examples(typed), output_path(spark, "cleaned", "serial_examples"))
     return stored
 
 
@@ -155,18 +153,18 @@ def workbook_first_sheet_to_csv(spark: SparkSession, source_dir: str) -> DataFra
     Cells stay as text.  An optional column is kept for a stem only if one of its
     deliveries has a value in it; otherwise it is NULL (and empty in the CSV).
     """
-    rows = first_sheet_rows(_raw(spark, source_dir))
-    kept = rows.groupBy("stem").agg(*[F.max(F.col(c).isNotNull()).alias(f"_keep_{c}") for c in WQ_OPTIONAL])
-    rows = join_small(rows, kept, "stem")
+    first = stage(first_sheet_rows(_raw(spark, source_dir)), "first-sheets")
+    kept = stage(first.groupBy("stem").agg(*[F.max(F.col(c).isNotNull()).alias(f"_keep_{c}") for c in WQ_OPTIONAL]), "kept-columns")
+    rows = join_small(first, kept, "stem")
     cols = [F.when(F.col(f"_keep_{c}"), F.col(c)).alias(c) for c in WQ_OPTIONAL]
-    out = rows.select("stem", "delivery_id", "row_no", "Timestamp", *WQ_READINGS, *cols)
     run = run_folder()
-    for names in ((), *[(c,) for c in WQ_OPTIONAL], WQ_OPTIONAL):  # files with equal headers are written together
+    headers = [[c for c in WQ_OPTIONAL if r[f"_keep_{c}"]] for r in kept.drop("stem").distinct().collect()]
+    for names in headers:  # files with equal headers are written together
         own = rows.where(F.forall(F.array(*[F.col(f"_keep_{c}") == (c in names) for c in WQ_OPTIONAL]), lambda same: same))
         own = own.repartitionByRange("stem", "delivery_id", "row_no").sortWithinPartitions("stem", "delivery_id", "row_no")
         write_csv(own.select("stem", "Timestamp", *WQ_READINGS, *names), output_path(spark, "first_sheet_csv"),
                   partition_by=["stem"], run="/".join([run, "-".join(["columns", *names])]))
-    return out
+    return rows.select("stem", "delivery_id", "row_no", "Timestamp", *WQ_READINGS, *cols)
 
 
 def cleaned_table_by_week(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def profile_datasets(spark: SparkSession, source_dir: str, datasets=("water_qual
             if not variables:
                 raise ValueError("no numeric column")
             stored = profile_table(df, name, variables)
-        except Exception as exc:  # a bad dataset must not stop the others
+        except (AnalysisException, KeyError, ValueError) as exc:  # an unknown or missing table or column, not a failed job
             log.warning("skipping dataset %s: %s", name, exc)
             continue
         blocks.append(stored.select(F.lit(name).alias("dataset"), "*"))

@@ -8,6 +8,7 @@ look like many other numbers, so words near them decide.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,6 +96,19 @@ def _context(text: str, start: int, end: int) -> float:
     return CONTEXT_WEIGHT * (bool(SPEAKS_FOR.search(near)) - bool(SPEAKS_AGAINST.search(near)))
 
 
+def _apart(taken: list[tuple[int, int]], found: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans of ``found`` that overlap none of those taken."""
+    starts, ends = [], []
+    for start, end in sorted(taken):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    # the last one that begins before the end is the only one that can overlap
+    return [(s, e) for s, e in found if not (k := bisect_left(starts, e)) or ends[k - 1] <= s]
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end (code points, end exclusive) and score of all personal data, by start and kind."""
     found = [("email", s, e, CERTAIN) for s, e in _emails(text)]
@@ -109,11 +123,11 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
             found.append(("phone", *m.span(), CERTAIN))
     taken = [(s, e) for _, s, e, _ in found]
     for kind, prior, spans in (("iban", CERTAIN, _accounts(text)), ("local_phone", UNSURE, _local_phones(text))):
-        for start, end in spans:
-            if not any(s < end and start < e for s, e in taken):
-                score = min(1.0, prior + _context(text, start, end))
-                if score >= ACCEPTED:
-                    found.append((kind, start, end, score))
+        for start, end in _apart(taken, spans):
+            score = min(1.0, prior + _context(text, start, end))
+            if score >= ACCEPTED:
+                found.append((kind, start, end, score))
+                taken.append((start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

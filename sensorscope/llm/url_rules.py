@@ -42,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
     ``rules`` has ``verdict``, ``host`` and ``path``.  The longest rule wins, then the one with the
     longer host, then a block.  URLs that no rule fits, null and malformed ones included, get
-    ``default`` and a null rule.  Equal URLs are judged once, so neither repeated pages nor a host
+    ``default`` and a null rule; an empty table stays empty.  Equal URLs are judged once, so neither repeated pages nor a host
     that holds a third of them makes one task long; every page row comes back.
     Columns of these four names that the pages already have are replaced.
     """
@@ -51,14 +51,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.col("verdict").alias("rule_verdict"), F.length("host").alias("host_length"), F.concat("host", "path").alias("rule"),
         _digest("host", "path").alias("rule_digest"),
     ).withColumn("short", F.substring("rule_digest", 1, HASH_PREFIX_DIGITS))
-    # a rule's path can only equal a prefix of its own length, and there are few lengths
-    lengths = sorted(r["n"] for r in rules.select(F.length("path").alias("n")).distinct().collect())
+    # a rule only equals a path's prefix of its own length and a host's suffix of its own number of labels; there are few of each
+    sizes = rules.select(F.length("path").alias("n"), F.size(F.split("host", "[.]")).alias("k")).distinct().collect()
+    lengths, labels = (sorted({r[c] for r in sizes}) for c in ("n", "k"))
 
     places = pages.select(host_of(url).alias("host"), path_of(url).alias("path")).distinct()
     prefixes = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
+    suffixes = F.filter(F.array(*map(F.lit, labels)).cast("array<int>"), lambda k: k <= F.size("labels"))
     expressions = places.withColumn("labels", F.split("host", "[.]")).withColumn("n", F.explode(prefixes))
-    expressions = expressions.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("labels")))).select(
-        "host", "path", F.array_join(F.slice("labels", F.col("k"), F.size("labels")), ".").alias("suffix"),
+    expressions = expressions.withColumn("k", F.explode(suffixes)).select(
+        "host", "path", F.array_join(F.slice("labels", -F.col("k"), F.col("k")), ".").alias("suffix"),
         F.expr("left(path, n)").alias("prefix"),
     )
     expressions = expressions.select("host", "path", _digest("suffix", "prefix").alias("digest"))

@@ -64,11 +64,19 @@ def _messages(emission: np.ndarray, first: np.ndarray, link: np.ndarray, start:
     (stay_clean, turn_toxic), (turn_clean, stay_toxic) = np.exp(link)
     odds = emission + start
     while True:
-        before = np.exp(np.clip(np.roll(odds, 1), -50, 50))
-        new = np.log((turn_toxic + stay_toxic * before) / (stay_clean + turn_clean * before))
+        # in place, as the arrays are as long as all texts together
+        before = np.roll(odds, 1)
+        np.exp(np.clip(before, -50, 50, out=before), out=before)
+        new = stay_toxic * before
+        new += turn_toxic
+        before *= turn_clean
+        before += stay_clean
+        new /= before
+        np.log(new, out=new)
         new[first] = start
         new += emission
-        if not len(new) or np.abs(new - odds).max() < SETTLED:
+        odds -= new
+        if not len(new) or np.abs(odds, out=odds).max() < SETTLED:
             return new
         odds = new
 
@@ -100,9 +108,15 @@ class TagField:
             missing = np.bincount(tokens, tags - p, len(features))
             slope = np.bincount(features.ravel(), np.repeat(missing, features.shape[1]), WEIGHTS) - SHRINK * self.weights * (np.arange(WEIGHTS) != ALWAYS)
             before, after = forward[:-1][follows[1:]], (emission + backward)[1:][follows[1:]]
-            joint = np.stack([self.link[i, j] + i * before + j * after for i in (0, 1) for j in (0, 1)])
-            joint = np.exp(joint - joint.max(0))
-            expected = (joint / joint.sum(0)).sum(1).reshape(2, 2)
+            joint = np.empty((4, len(before)))
+            for k, row in enumerate(joint):
+                row[:] = self.link[k // 2, k % 2]
+                row += before if k // 2 else 0
+                row += after if k % 2 else 0
+            joint -= joint.max(0)
+            np.exp(joint, out=joint)
+            joint /= joint.sum(0)
+            expected = joint.sum(1).reshape(2, 2)
             squares += slope**2
             squares_link += (seen - expected) ** 2
             self.weights += RATE * slope / np.sqrt(squares)
@@ -114,35 +128,48 @@ def toxic_tokens(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
 
     Uses count once per pair of neighbours, so that copies of one text prove nothing.
     """
-    contexts = {True: defaultdict(set), False: defaultdict(set)}
-    for words, label in zip(texts, toxic):
+    share = sum(map(len, (w for w, t in zip(texts, toxic) if not t))) / max(1, sum(map(len, (w for w, t in zip(texts, toxic) if t))))
+    uses = _contexts([w for w, t in zip(texts, toxic) if t])
+    marks = {stem: len(found) * share for stem, found in uses.items() if len(found) >= MIN_CONTEXTS and len(found) * share > MIN_ODDS / 2}
+    del uses
+    # a stem goes as soon as clean texts use it too often, so few contexts of theirs are ever held
+    _contexts([w for w, t in zip(texts, toxic) if not t], marks)
+    return set(marks)
+
+
+def _contexts(texts: list[list[bytes]], marks: dict[bytes, float] | None = None) -> dict[bytes, set[int]]:
+    """The different pairs of neighbours of every stem; of ``marks`` alone where given, which loses those used too often."""
+    found: dict[bytes, set[int]] = defaultdict(set)
+    for words in texts:
         for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
             if word:
+                context = hash((before, after))
                 for stem in _stems(word):
-                    contexts[label][stem].add((before, after))
-    share = sum(map(len, (w for w, t in zip(texts, toxic) if not t))) / max(1, sum(map(len, (w for w, t in zip(texts, toxic) if t))))
-    clean = contexts[False]
-    return {
-        stem for stem, uses in contexts[True].items()
-        if len(uses) >= MIN_CONTEXTS and len(uses) * share > MIN_ODDS * (len(clean.get(stem, ())) + 0.5)
-    }
+                    if marks is None:
+                        found[stem].add(context)
+                    elif stem in marks:
+                        found[stem].add(context)
+                        if marks[stem] <= MIN_ODDS * (len(found[stem]) + 0.5):
+                            del marks[stem], found[stem]
+    return found
 
 
 def fit(texts: list[str], toxic: list[bool]) -> TagField:
     """A field learnt from labelled texts; without toxic ones it tags nothing."""
-    model, split = TagField(), [words_of(t) for t in texts]
+    seen: dict[bytes, bytes] = {}  # one object for all uses of a word
+    model, split = TagField(), [[seen.setdefault(w, w) for w in words_of(t)] for t in texts]
     split, toxic = [w for w in split if w], [t for w, t in zip(split, toxic) if w]
     if not any(toxic):
         model.weights[ALWAYS] = -20.0
         return model
     marks = toxic_tokens(split, toxic)
     index: dict[bytes, int] = {}
-    tokens = np.array([index.setdefault(w, len(index)) for words in split for w in words])
+    tokens = np.fromiter((index.setdefault(w, len(index)) for words in split for w in words), np.int64)
     marked = np.array([any(s in marks for s in _stems(w)) for w in index])
     lengths = np.array(list(map(len, split)))
     first = np.zeros(len(tokens), bool)
     first[np.cumsum(lengths) - lengths] = True
-    features = np.array([_features(w) for w in index])
+    features = np.fromiter(chain.from_iterable(map(_features, index)), np.int64).reshape(len(index), -1)
     model.learn(features, tokens, first, (marked[tokens] & np.repeat(toxic, lengths)).astype(int))
     return model
 

@@ -17,6 +17,7 @@ SERIAL_EPOCH = "1899-12-30 00:00:00"
 SERIAL_MIN = -81182
 SERIAL_MAX = 132320
 MS_PER_DAY = 86_400_000
+SECOND, MINUTE = 1_000_000, 60_000_000  # in microseconds
 
 # Day-first text such as "5-3-2024 7:09": one- or two-digit day, month, hour, minute.
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
@@ -101,3 +102,15 @@ def week_label(ts) -> Column:
 def minutes_after(start: str, minutes) -> Column:
     """``start`` (text ``yyyy-MM-dd HH:mm:ss``) plus a whole number of minutes, as NTZ."""
     return F.timestamp_add("MINUTE", _col(minutes).cast("bigint"), F.expr(f"TIMESTAMP_NTZ '{start}'"))
+
+
+def microseconds(ts) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
+    time = _col(ts)
+    minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60 * SECOND + (F.extract(F.lit("SECOND"), time) * SECOND).cast("long")
+
+
+def from_microseconds(count) -> Column:
+    """The time so many microseconds after 1970, as NTZ."""
+    return F.timestamp_add("MICROSECOND", _col(count), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

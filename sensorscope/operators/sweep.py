@@ -28,7 +28,8 @@ def _count_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if not batch.num_rows:
             continue
         group, kind, row_id = (batch.column(c).to_numpy() for c in ("group", "kind", "id"))
-        total = np.cumsum(kind == VALUE)
+        times = batch.column("n").to_numpy() if "n" in batch.schema.names else 1
+        total = np.cumsum(np.where(kind == VALUE, times, 0))
         starts = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
         ends = np.append(starts[1:], len(group)) - 1
         before = np.where(starts > 0, total[starts - 1], 0)
@@ -48,12 +49,13 @@ def _count_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def count_values(rows: DataFrame, groups: int, partitions: int | None = None) -> DataFrame:
     """``group``, ``id``, ``kind`` and ``count`` of every bound: how many values of its group lie below it.
 
-    ``rows`` has ``group`` (int, at most ``groups`` of them), ``at`` (bigint), ``kind`` (int: ``VALUE``, ``BELOW`` for a
-    bound that leaves equal values out, ``UP_TO`` for one that counts them) and ``id`` (bigint, never null).
+    ``rows`` has ``group`` (int, at most ``groups`` of them), ``at`` (any number), ``kind`` (int: ``VALUE``, ``BELOW`` for a
+    bound that leaves equal values out, ``UP_TO`` for one that counts them) and ``id`` (bigint, never null).  With a
+    column ``n`` (bigint) a value counts that often.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["group", "at", "kind", "id"]
-    counted = rows.select(*keys).repartitionByRange(n, *keys).sortWithinPartitions(*keys).mapInArrow(
+    counted = rows.select(*keys, *[c for c in rows.columns if c == "n"]).repartitionByRange(n, *keys).sortWithinPartitions(*keys).mapInArrow(
         _count_in_order, "group int, id bigint, kind int, count bigint"
     )
     counted = stage(counted.withColumn("part", F.spark_partition_id()), "counted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorscope.context import output_path
 from sensorscope.functions.parsing import clean_double
+from sensorscope.functions.timestamps import SECOND, microseconds
 from sensorscope.operators import regression as R
 from sensorscope.plans.dependence import lagged_target_correlation
 from sensorscope.plans.soft_sensor import SRU_INPUTS
@@ -15,16 +16,9 @@ from sensorscope.sources.tables import SRU_TARGET, TIME_COLUMN, read_table
 
 #: Correlations that differ by less count as equal; the shortest lag among them is taken.
 EQUAL = 1e-9
-SECOND = 1_000_000
 BLOCK = 7 * 86_400 * SECOND
 
 
-def _microseconds(time: str) -> Column:
-    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
-    minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
-    return minutes * 60 * SECOND + (F.extract(F.lit("SECOND"), F.col(time)) * SECOND).cast("long")
-
-
 def at_dead_times(df: DataFrame, series: str, lags: dict[str, int], target: str) -> DataFrame:
     """``target`` at each time beside every input as it was ``lags[input]`` minutes before, to the exact minute.
 
@@ -33,7 +27,7 @@ def at_dead_times(df: DataFrame, series: str, lags: dict[str, int], target: str)
     task holds a whole series.
     """
     reach = 60 * SECOND * max(lags.values(), default=0)
-    at = df.select(series, _microseconds(TIME_COLUMN).alias("_at"), *[clean_double(f"`{c}`").alias(c) for c in (*lags, target)])
+    at = df.select(series, microseconds(TIME_COLUMN).alias("_at"), *[clean_double(f"`{c}`").alias(c) for c in (*lags, target)])
     own = F.floor(F.col("_at") / BLOCK)
     seen = F.when(F.floor((F.col("_at") + reach) / BLOCK) > own, F.array(own, own + 1)).otherwise(F.array(own))
     blocks = at.where(F.col("_at").isNotNull()).withColumn("_own", own).withColumn("_block", F.explode(seen))

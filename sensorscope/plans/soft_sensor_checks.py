@@ -7,6 +7,7 @@ to the readings themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,8 @@ SCORE_FIELDS = "n_train bigint, n_test bigint, rmse double, bias double, rmse_me
 #: Share of the largest correlation direction below which inputs count as tied to each other.
 TIED = 1e-10
 SERIES_GROUPS = 256
+#: Relative difference below which two errors count as equal.
+SAME_ERROR = 1e-9
 
 
 def fitted(moments: np.ndarray) -> np.ndarray | None:
@@ -85,31 +88,88 @@ def soft_sensor_weekly_retraining(spark: SparkSession, source_dir: str) -> DataF
     return stored.drop("coefficients", "inputs")
 
 
+def against_others(readings: DataFrame, series: str, variables, compute: Callable[..., dict], fields: str) -> DataFrame:
+    """One row per series: what ``compute`` makes of the moments of all other series and of its own.
+
+    Series are split into groups; a task knows the other groups' moments and merges its own series, all but one
+    at a time, so no task depends on the number of all series.
+    """
+    own = co_moments(readings.withColumn("series", F.col(series).cast("string")), variables, by=["series"], complete=True)
+    own = stage(own.withColumn("part", F.pmod(F.xxhash64("series"), F.lit(SERIES_GROUPS)).cast("int")), "series-moments")
+
+    def total(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1)[["part"]].assign(moments=packed(reduce(merged, map(unpacked, parts["moments"]))))
+
+    totals = own.groupBy("part").applyInPandas(total, "part int, moments binary").collect()
+    others = dict(zip([r["part"] for r in totals], all_but_each([unpacked(r["moments"]) for r in totals])))
+
+    def leave_out(parts: pd.DataFrame) -> pd.DataFrame:
+        moments = [unpacked(m) for m in parts["moments"]]
+        rest = others[parts["part"].iloc[0]]
+        found = [compute(merged(rest, siblings), m) for siblings, m in zip(all_but_each(moments), moments)]
+        return pd.DataFrame(found).assign(series=parts["series"].to_numpy())
+
+    return own.groupBy("part").applyInPandas(leave_out, f"series string, {fields}")
+
+
 def soft_sensor_unseen_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Errors of linear soft sensors on each station or plant run, fitted on all others.
 
-    Columns and NULLs as in :func:`soft_sensor_weekly_retraining`; a reading needs no time here.  Series
-    are split into groups; a task knows the other groups' moments and merges its own series, all but one
-    at a time, so no task depends on the number of all series.
+    Columns and NULLs as in :func:`soft_sensor_weekly_retraining`; a reading needs no time here.
     """
     results = []
     for dataset, table, series, inputs, target in SETUPS:
-        readings = read_table(spark, source_dir, table).withColumn("series", F.col(series).cast("string"))
-        own = co_moments(readings, [*inputs, target], by=["series"], complete=True)
-        own = stage(own.withColumn("part", F.pmod(F.xxhash64("series"), F.lit(SERIES_GROUPS)).cast("int")), "series-moments")
+        found = against_others(read_table(spark, source_dir, table), series, [*inputs, target], scored, SCORE_FIELDS)
+        results.append(found.select(F.lit(dataset).alias("dataset"), "*").drop("coefficients"))
+    return results[0].union(results[1])
 
-        def total(parts: pd.DataFrame) -> pd.DataFrame:
-            return parts.head(1)[["part"]].assign(moments=packed(reduce(merged, map(unpacked, parts["moments"]))))
 
-        totals = own.groupBy("part").applyInPandas(total, "part int, moments binary").collect()
-        others = dict(zip([r["part"] for r in totals], all_but_each([unpacked(r["moments"]) for r in totals])))
+def squared_errors(pairs: DataFrame, sets: list[list[int]]) -> list[float]:
+    """For each set of variables, given by their places, the summed squared error of its fits; infinite if one isn't settled.
 
-        def leave_out(parts: pd.DataFrame) -> pd.DataFrame:
-            moments = [unpacked(m) for m in parts["moments"]]
-            rest = others[parts["part"].iloc[0]]
-            scores = [scored(merged(rest, siblings), m) for siblings, m in zip(all_but_each(moments), moments)]
-            return pd.DataFrame(scores).assign(series=parts["series"].to_numpy())
+    ``pairs`` has the moments ``train`` and ``test``; the target is their last variable.
+    """
 
-        found = own.groupBy("part").applyInPandas(leave_out, f"series string, {SCORE_FIELDS}")
-        results.append(found.select(F.lit(dataset).alias("dataset"), "*").drop("coefficients"))
-    return results[0].union(results[1])
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(len(sets))
+        for batch in batches:
+            for train, test in zip(map(unpacked, batch["train"]), map(unpacked, batch["test"])):
+                for k, chosen in enumerate(sets):
+                    of = np.ix_(range(len(test)), [*chosen, -1], [*chosen, -1])
+                    score = scored(train[of], test[of])
+                    sums[k] += np.inf if score["rmse"] is None else score["n_test"] * score["rmse"] ** 2
+        yield pd.DataFrame({"k": range(len(sets)), "total": sums})
+
+    found = pairs.mapInPandas(total, "k int, total double").groupBy("k").agg(F.sum("total")).collect()
+    return [total for _, total in sorted(map(tuple, found))]
+
+
+def select_inputs(readings: DataFrame, series: str, inputs, target: str) -> list[tuple[int, str, float, bool]]:
+    """Step, input, error and whether it is worth taking, adding one input at a time by its use on unseen series.
+
+    The readings are read once: all fits and errors follow from the moments of each series and of the others.
+    """
+    def keep(train: np.ndarray, test: np.ndarray) -> dict:
+        return {"train": packed(train), "test": packed(test), "n": int(test[COUNT, 0, 0])}
+
+    pairs = stage(against_others(readings, series, [*inputs, target], keep, "train binary, test binary, n bigint"), "left-out-moments")
+    n_series, n = pairs.agg(F.count(F.lit(1)), F.sum("n")).first()
+    steps, chosen, left = [], [], sorted(range(len(inputs)), key=lambda k: inputs[k])
+    while left and n_series > 1:
+        errors = [(total / n) ** 0.5 for total in squared_errors(pairs, [[*chosen, k] for k in left])]
+        if min(errors) == np.inf:
+            break
+        best = next(k for k, error in enumerate(errors) if error <= min(errors) * (1 + SAME_ERROR))
+        steps.append((inputs[left[best]], errors[best]))
+        chosen.append(left.pop(best))
+    least = min(range(len(steps)), key=lambda k: steps[k][1], default=0)
+    return [(k + 1, name, error, k <= least) for k, (name, error) in enumerate(steps)]
+
+
+def soft_sensor_input_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which inputs the soft sensors of both datasets need, each set tested on stations or runs that its fit never saw."""
+    rows = [
+        (dataset, *step) for dataset, table, series, inputs, target in SETUPS
+        for step in select_inputs(read_table(spark, source_dir, table), series, inputs, target)
+    ]
+    return spark.createDataFrame(rows, "dataset string, step int, input string, rmse double, chosen boolean")

@@ -2,6 +2,7 @@ import math
 import os
 import shutil
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -98,3 +99,68 @@ def test_incremental_ingest_resumes(spark, odd_dir):
     assert 0 < n_first < full.count()
     assert _bag(full, cols) == _bag(expected, cols)
     assert jobs.incremental_workbook_ingest(spark, odd_dir).count() == expected.count()
+
+
+def _arrive(spark, source, tmp_path, name, parts):
+    """A source folder whose table grows: each step adds one more of its files."""
+    folder = _split_source(spark, source, str(tmp_path / "all"), name, parts)
+    target = tmp_path / "arrived" / f"{name}.parquet"
+    target.mkdir(parents=True)
+    for file in sorted(f for f in os.listdir(folder) if f.endswith(".parquet")):
+        shutil.copy(os.path.join(folder, file), target / file)
+        yield str(tmp_path / "arrived")
+
+
+def test_late_readings_revise_weeks_and_files(spark, odd_dir, tmp_path):
+    for source in _arrive(spark, odd_dir, tmp_path / "weeks", "wq_readings", 3):
+        got = jobs.stream_weekly_outliers(spark, source)
+    expected = distributions.weekly_outliers(spark, odd_dir).where("dataset = 'water_quality'").drop("dataset")
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns)
+    for source in _arrive(spark, odd_dir, tmp_path / "files", "sru_raw_rows", 3):
+        got = jobs.stream_add_minute_timestamps(spark, source)
+    expected = timeaxis.add_minute_timestamps(spark, odd_dir)
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns)
+
+
+def test_estimates_are_corrected_by_late_errors(spark, odd_dir, tmp_path):
+    model = None
+    for source in _arrive(spark, odd_dir, tmp_path, "sru_readings", 3):
+        got = jobs.stream_soft_sensor_estimates(spark, source, max_files=1)
+        path = jobs.job_dir(spark, "soft_sensor_estimates", source) + "/model"
+        model = model or {r["term"]: r["coefficient"] for r in spark.read.parquet(path).collect()}
+    inputs = [c for c in model if c != "intercept"]
+    rows = pd.read_parquet(os.path.join(odd_dir, "sru_readings.parquet")).dropna(subset=inputs)
+    rows["model_estimate"] = model["intercept"] + rows[inputs] @ [model[c] for c in inputs]
+    got = got.toPandas().sort_values(["run", "Timestamp"], ignore_index=True)
+    assert len(got) == len(rows) and got["n_errors"].max() > 30
+    for run, own in rows.sort_values("Timestamp").groupby("run"):
+        error = (own["AI508"] - own["model_estimate"]).to_numpy()
+        at = own["Timestamp"].to_numpy()
+        found = got[got["run"] == run]
+        for k, (n, estimate) in enumerate(zip(found["n_errors"], found["estimate"])):
+            near = error[np.searchsorted(at, at[k] - np.timedelta64(1, "h")): k]
+            near = near[~np.isnan(near)]
+            assert n == len(near)
+            assert math.isclose(estimate, own["model_estimate"].iloc[k] + (near.mean() if n else 0), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_ingest_stopped_before_its_ledger_entry_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    source = str(tmp_path)
+    for name in ("workbook_deliveries", "wq_sheet_rows"):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).write.parquet(f"{source}/{name}.parquet")
+
+    def stop(rows):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.C, "cleaning_audit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.incremental_workbook_ingest(spark, source, chunk=4)
+    got = jobs.incremental_workbook_ingest(spark, source, chunk=4)
+    expected = cleaning.cleaned_readings(spark, odd_dir)
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns)
+    # made-up damage: a ledger that can't be read must not count as an empty one
+    with open(jobs.job_dir(spark, "incremental_workbook_ingest", source) + "/ledger/part-damaged.parquet", "wb") as ledger:
+        ledger.write(b"not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.incremental_workbook_ingest(spark, source)

@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,27 +63,41 @@ def _boundaries(chunks: DataFrame, pattern: str, step: int) -> DataFrame:
     return map_texts(chunks, compute, "head array<int>, tail array<int>", text_col="chunk")
 
 
+def _chunks(docs: DataFrame, step: int, overlap: int) -> DataFrame:
+    """``_row``, ``k`` and ``chunk``: every text in chunks that begin ``step`` characters apart, cut in one pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("_row"), batch.column("text")):
+                text = text.as_py()
+                for k in range(len(text) // step + 1):
+                    chunk = text[k * step: (k + 1) * step + overlap]
+                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([k], pa.int32()), pa.array([chunk])], names=["_row", "k", "chunk"])
+
+    return docs.select("_row", "text").mapInArrow(run, "_row bigint, k int, chunk string")
+
+
 def _encode_long(docs: DataFrame, ranks_path: str, pattern: str, step: int, overlap: int) -> DataFrame:
     docs = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "long_texts")
-    n = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    chunks = docs.select("_row", "text", F.explode(F.sequence(F.lit(0), F.floor(F.length("text") / step).cast("int"))).alias("k"))
-    chunks = chunks.select("_row", "k", F.col("text").substr(F.col("k") * step + 1, F.lit(step + overlap)).alias("chunk"))
-    ends = _boundaries(chunks.repartition(int(n), "_row", "k"), pattern, step)
-    following = Window.partitionBy("_row").orderBy("k")
-    shared = F.array_min(F.array_intersect("tail", F.lead("head").over(following)))
-    cuts = ends.select("_row", "k", (shared + (F.col("k") + 1) * step).alias("cut"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = stage(_chunks(docs, step, overlap).repartition(n, "_row", "k"), "chunks")
+    in_text = Window.partitionBy("_row").orderBy("k")
+    shared = F.array_min(F.array_intersect("tail", F.lead("head").over(in_text)))
+    cuts = _boundaries(chunks, pattern, step).select("_row", "k", shared.alias("cut"))
     # without a shared boundary the neighbour cannot be trusted, so the piece runs to the text's end
-    trusted = F.count(F.when(F.col("cut").isNull(), 1)).over(following) == 0
-    cuts = cuts.withColumn("trusted", trusted).groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.when(F.col("trusted"), F.col("cut")))).alias("cuts")
+    trusted = F.count(F.when(F.col("cut").isNull(), 1)).over(in_text) == 0
+    cuts = cuts.withColumn("cut", F.when(trusted, F.col("cut")))
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cuts.select("_row", "k", F.count("cut").over(before).alias("piece"), F.coalesce(F.lag("cut").over(in_text), F.lit(0)).alias("start"),
+                       (F.coalesce("cut", F.lit(0)) + step).alias("end"))
+    # a piece lies within its chunk, so that no text has to be put together again but behind the last trusted cut
+    parts = chunks.join(cuts, ["_row", "k"]).select(
+        "_row", "piece", F.struct("k", F.col("chunk").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("text")).alias("part")
     )
-    pieces = docs.join(cuts, "_row").select(
-        "_row", "text", F.concat(F.array(F.lit(0)), "cuts").alias("starts"),
-        F.concat("cuts", F.array(F.length("text"))).alias("ends"),
-    ).select("_row", "text", F.posexplode(F.arrays_zip("starts", "ends")).alias("k", "at"))
-    pieces = pieces.select("_row", "k", F.col("text").substr(F.col("at.starts") + 1, F.col("at.ends") - F.col("at.starts")).alias("text"))
-    encoded = _encode(pieces.repartition(int(n), "_row", "k"), ranks_path, pattern).groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("k", F.hex("token_ids").alias("ids")))).alias("parts")
+    pieces = parts.groupBy("_row", "piece").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    pieces = pieces.select("_row", "piece", F.array_join("parts.text", "").alias("text"))
+    encoded = _encode(pieces, ranks_path, pattern).groupBy("_row").agg(
+        F.array_sort(F.collect_list(F.struct("piece", F.hex("token_ids").alias("ids")))).alias("parts")
     )
     whole = encoded.select("_row", F.unhex(F.array_join("parts.ids", "")).alias("token_ids"))
     return docs.drop("text").join(whole, "_row").drop("_row")

@@ -1,6 +1,6 @@
 """Score texts with a context-tree weighting model of bytes.
 
-Bytes are predicted bit by bit.  Every context, the last 0 to 5 bytes, keeps counts of the bits that
+Bytes are predicted bit by bit.  Every context, the last 0 to 6 bytes, keeps counts of the bits that
 followed it, from which the Krichevsky-Trofimov rule estimates the next one.  Weights computed from
 the leaves of the context tree to its root say how far each depth is to be trusted, and the
 prediction mixes all depths by them.
@@ -25,7 +25,7 @@ from sensorscope.context import stage
 from sensorscope.llm.texts import documents, hash_words, map_texts, shared
 from sensorscope.sources.tables import read_table
 
-DEPTH = 5
+DEPTH = 6
 SPLIT = 3
 GRAM_SHARE = 2e-7
 WORD_SHARE = 2e-7
@@ -155,7 +155,7 @@ def _mix(levels: list[Level], state: np.ndarray) -> np.ndarray:
 
 def _subtrees(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
     """For each bit of a byte: the order of grams by path, the bit in that order, and the levels from ``SPLIT`` down."""
-    turned = (gram.byteswap().view(np.uint64) >> np.uint64(16)).view(np.int64) & (1 << 8 * DEPTH) - 1
+    turned = (gram.byteswap().view(np.uint64) >> np.uint64(56 - 8 * DEPTH)).view(np.int64) & (1 << 8 * DEPTH) - 1
     byte = gram & 255
     for k in range(8):
         path = (1 << k | byte >> 8 - k) << 8 * DEPTH | turned

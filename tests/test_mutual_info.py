@@ -1,9 +1,12 @@
 import math
+import os
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorscope.context import stage
 from sensorscope.operators import mutual_info as M
 from sensorscope.operators.sweep import BELOW, UP_TO, VALUE, count_values
 from sensorscope.plans import mutual_information as MI
@@ -113,3 +116,35 @@ def test_counts_below_bounds_equal_plain_counts(spark):
     for g, at, kind, i in bounds:
         assert got[g, kind, i] == sum(v < at + (kind == UP_TO) for group, v, _, _ in values if group == g)
     assert len(got) == len(bounds)
+
+
+def test_a_point_is_stored_once_however_many_strips_there_are(spark, monkeypatch):
+    stored = []
+
+    def counting(df, name):
+        out = stage(df, name)
+        stored.append(sum(os.path.getsize(unquote(urlparse(f).path)) for f in out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(M, "stage", counting)
+    for module in ("ordinal", "sweep"):
+        monkeypatch.setattr(f"sensorscope.operators.{module}.stage", counting)
+    n = 40_000
+    x, y = np.random.default_rng(10).integers(0, 2**60, (2, n))
+    got = M.ksg(_points(spark, x, y), strip_size=4096).first()
+    assert got.n == n and got.mi < 0.05
+    # two coordinates of 8 bytes, and little else
+    assert sum(stored) < 24 * n
+
+
+def test_distances_are_exact_for_tied_stuck_and_far_values():
+    rng = np.random.default_rng(11)
+    n = 2500
+    wide = rng.normal(size=n) * np.where(rng.random(n) < 0.02, 50, 1)
+    stuck = np.where(rng.random(n) < 0.9, 0.14, rng.normal(size=n)) + 1e-8 * rng.normal(size=n)
+    tied = np.round(rng.normal(size=n), 1)
+    for a, b in [(wide, wide[::-1]), (stuck, wide), (wide, stuck), (tied, stuck), (tied, tied), (stuck, stuck)]:
+        a, b = ((v * 2**50).astype(np.int64) for v in (np.sort(a), b))
+        d = np.maximum(np.abs(a[:, None] - a), np.abs(b[:, None] - b))
+        np.fill_diagonal(d, M.FAR)
+        assert (M.kth_distances(a, b, 3, 8) == np.sort(d, axis=1)[:, 2]).all()

@@ -137,6 +137,22 @@ def test_a_point_is_stored_once_however_many_strips_there_are(spark, monkeypatch
     assert sum(stored) < 24 * n
 
 
+def test_readings_are_stored_once_however_many_pairs_there_are(spark, monkeypatch):
+    stored = []
+
+    def counting(df, name):
+        out = stage(df, name)
+        stored.append(sum(os.path.getsize(unquote(urlparse(f).path)) for f in out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(M, "stage", counting)
+    n, names = 20_000, [f"v{i}" for i in range(8)]
+    df = spark.range(n).select(F.col("id").alias("key"), *[F.rand(i).alias(v) for i, v in enumerate(names)])
+    assert M.mi_pairs(df, names, "key").count() == 64
+    # eight readings and a key of 8 bytes each, where the 36 pairs have 72 coordinates
+    assert sum(stored) < 12 * 8 * n
+
+
 def test_distances_are_exact_for_tied_stuck_and_far_values():
     rng = np.random.default_rng(11)
     n = 2500

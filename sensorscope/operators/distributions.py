@@ -10,7 +10,7 @@ NULL, no NaN) and work per key group, so one plan covers every dataset and varia
 
 Repeated values are counted once per ``(group, value)`` before the expensive steps:
 three-decimal sensor readings and stuck sensors repeat a lot, and the map-side
-combine collapses them before any shuffle.
+combine collapses them before any shuffle.  Quartiles and whiskers read these counts several times, so they are stored once.
 """
 
 from __future__ import annotations
@@ -138,7 +138,7 @@ def box_stats(long: DataFrame, keys) -> DataFrame:
     quartile itself if that value falls inside the box; outliers lie strictly outside.
     """
     keys = list(keys)
-    return box_stats_from_counts(value_counts(long, keys), keys)
+    return box_stats_from_counts(stage(value_counts(long, keys), "value-counts"), keys)
 
 
 def box_stats_from_counts(counts: DataFrame, keys) -> DataFrame:
@@ -195,7 +195,8 @@ def outliers(long: DataFrame, keys, box: DataFrame | None = None) -> DataFrame:
     """Rows of ``long`` strictly outside their group's box-plot fences, with the fences."""
     keys = list(keys)
     if box is None:
-        box = stage(quantiles_from_counts(value_counts(long, keys), keys, [0.25, 0.75], names=["q1", "q3"]), "quartiles")
+        counts = stage(value_counts(long, keys), "value-counts")
+        box = stage(quantiles_from_counts(counts, keys, [0.25, 0.75], names=["q1", "q3"]), "quartiles")
     f = fences(box, keys)
     joined = join_small(long, f, keys)
     return joined.where((F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorscope.context import output_path
-from sensorscope.functions.timestamps import week_label
+from sensorscope.functions.timestamps import week_label, week_start
 from sensorscope.operators import distributions as D
 from sensorscope.operators.reshape import empty_columns as find_empty_columns
 from sensorscope.operators.reshape import drop_columns, to_long
@@ -24,16 +24,17 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def series_long(spark: SparkSession, source_dir: str, datasets=PREPARED) -> DataFrame:
-    """``(dataset, series, Timestamp, variable, value)`` for timed, present readings."""
+def series_long(spark: SparkSession, source_dir: str, datasets=PREPARED, weeks: bool = False) -> DataFrame:
+    """``(dataset, series, Timestamp, variable, value)`` for timed, present readings; with ``weeks`` also the ``week``'s Monday."""
     frames = []
+    ids = ["dataset", "series", TIME_COLUMN] + ["week"] * weeks
     for name in datasets:
         df, variables = load_dataset(spark, source_dir, name)
         ds = DATASETS[name]
         base = df.where(F.col(TIME_COLUMN).isNotNull()).select(
-            F.lit(name).alias("dataset"), F.col(ds.series).alias("series"), TIME_COLUMN, *variables
+            F.lit(name).alias("dataset"), F.col(ds.series).alias("series"), TIME_COLUMN, week_start(TIME_COLUMN).alias("week"), *variables
         )
-        frames.append(to_long(base, ["dataset", "series", TIME_COLUMN], variables))
+        frames.append(to_long(base, ids, variables))
     return _union(frames)
 
 
@@ -48,7 +49,12 @@ def values_long(spark: SparkSession, source_dir: str, datasets=PREPARED) -> Data
 
 
 def weekly_long(spark: SparkSession, source_dir: str, datasets=PREPARED) -> DataFrame:
-    return series_long(spark, source_dir, datasets).withColumn("week", week_label(TIME_COLUMN))
+    """:func:`series_long` with each ``week`` as its Monday; :func:`labelled` names the weeks of a result."""
+    return series_long(spark, source_dir, datasets, weeks=True)
+
+
+def labelled(result: DataFrame) -> DataFrame:
+    return result.withColumn("week", week_label("week"))
 
 
 def variable_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,30 +74,30 @@ def density_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monday-to-Sunday box statistics of every variable, all series pooled."""
-    return D.box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"])
+    return labelled(D.box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"]))
 
 
 def approx_weekly_box_stats(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Weekly quartiles with bounded rank error, for tables too large for exact percentiles."""
-    return D.approx_box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"], accuracy)
+    return labelled(D.approx_box_stats(weekly_long(spark, source_dir), ["dataset", "variable", "week"], accuracy))
 
 
 def weekly_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every reading beyond its week's box-plot fences."""
     keys = ["dataset", "variable", "week"]
-    out = D.outliers(weekly_long(spark, source_dir), keys)
+    out = labelled(D.outliers(weekly_long(spark, source_dir), keys))
     return out.select("dataset", "series", TIME_COLUMN, "variable", "week", "value", "fence_low", "fence_high")
 
 
 def distinct_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ordered weeks in which each variable has data."""
-    return D.ordered_distinct(weekly_long(spark, source_dir), ["dataset", "variable"], "week")
+    return labelled(D.ordered_distinct(weekly_long(spark, source_dir), ["dataset", "variable"], "week"))
 
 
 def station_weekly_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly box statistics per water-quality station, with the share of outliers."""
     long = weekly_long(spark, source_dir, ("water_quality",)).withColumnRenamed("series", "station")
-    box = D.box_stats(long, ["station", "variable", "week"])
+    box = labelled(D.box_stats(long, ["station", "variable", "week"]))
     return box.withColumn("outlier_share", F.col("n_outliers") / F.col("n"))
 
 
@@ -148,7 +154,7 @@ def distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
     memory (spilling to disk) for the run.  Returns one row per dataset, variable and
     part with the number of stored rows.
     """
-    series = series_long(spark, source_dir).withColumn("week", week_label(TIME_COLUMN))
+    series = weekly_long(spark, source_dir)
     series.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         values = values_long(spark, source_dir)
@@ -157,7 +163,7 @@ def distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
             "series": series.drop("week"),
             "histogram": D.histogram(values, keys),
             "density": D.density(values, keys),
-            "weekly_boxes": D.box_stats(series, [*keys, "week"]),
+            "weekly_boxes": labelled(D.box_stats(series, [*keys, "week"])),
         }
         stored = {}
         for part, df in parts.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorscope.context import join_small, stage
 from sensorscope.operators.distributions import value_counts
 from sensorscope.operators.sweep import BELOW, UP_TO, VALUE, count_values
-from sensorscope.plans.distributions import SERIES_LONG_SQL, weekly_long
+from sensorscope.plans.distributions import SERIES_LONG_SQL, labelled, weekly_long
 
 VARIABLE = ("dataset", "variable")
 
@@ -65,7 +65,7 @@ def drift_from_earlier(values: DataFrame, by=VARIABLE, period: str = "week") ->
 
 def weekly_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance of every variable's week from all its earlier weeks, stations and runs pooled."""
-    return drift_from_earlier(weekly_long(spark, source_dir))
+    return labelled(drift_from_earlier(weekly_long(spark, source_dir)))
 
 
 # DuckDB SQL of weekly_distribution_drift: both shares at every value the variable ever had.

@@ -124,3 +124,16 @@ def test_approx_weekly_box_stats_groups_match_exact(spark, odd_dir):
     assert approx.keys() == exact.keys()
     assert all(approx[k].n == exact[k].n for k in exact)
     assert approx and all(a.q1 <= a.median <= a.q3 for a in approx.values())
+
+
+def test_values_are_counted_once_for_a_box(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    long = spark.range(1000).selectExpr("id % 3 AS k", "CAST(id % 100 AS DOUBLE) AS value").mapInArrow(counting, "k long, value double")
+    assert D.box_stats(long, ["k"]).count() == 3
+    assert seen.value == 1000

@@ -164,3 +164,14 @@ def test_distances_are_exact_for_tied_stuck_and_far_values():
         d = np.maximum(np.abs(a[:, None] - a), np.abs(b[:, None] - b))
         np.fill_diagonal(d, M.FAR)
         assert (M.kth_distances(a, b, 3, 8) == np.sort(d, axis=1)[:, 2]).all()
+
+
+def test_points_far_from_all_others_take_two_more_passes(spark, monkeypatch):
+    asked = []
+    for name in ("_far_radii", "_add_psi"):
+        monkeypatch.setattr(M, name, lambda *a, f=getattr(M, name), name=name: asked.append(name) or f(*a))
+    rng = np.random.default_rng(12)
+    x, y = (rng.standard_t(2, (2, 3000)) * 2**30).astype(np.int64)
+    got = M.ksg(_points(spark, x, y), strip_size=300, cell_size=16).first()
+    assert math.isclose(got.mi, M.ksg_reference(x, y), rel_tol=1e-9, abs_tol=1e-12)
+    assert asked == ["_far_radii", "_add_psi"]

@@ -1,24 +1,81 @@
 """How far each week's readings lie from everything measured before, to see when models meet new conditions.
 
 Comparing a week with all earlier ones means counting, for each of its values, the earlier values below it.
-Earlier weeks are therefore gathered into blocks of 1, 2, 4, ... weeks.  Any number of first weeks is
-made up of a few blocks, one for each binary digit of that number, so a value is counted in few
-blocks and asks few blocks, however long the history.
+All values are put in order once, over range partitions.  A partition walks through its own in order and keeps, per
+week, only how far apart the two shares get.  What lies in the partitions before it shifts both shares by
+a constant, so it is added at the end, in a table with one row per partition and week.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorscope.context import join_small, stage
 from sensorscope.operators.distributions import value_counts
-from sensorscope.operators.sweep import BELOW, UP_TO, VALUE, count_values
 from sensorscope.plans.distributions import SERIES_LONG_SQL, labelled, weekly_long
 
 VARIABLE = ("dataset", "variable")
 
 
+def _earlier(k: np.ndarray, cnt: np.ndarray) -> np.ndarray:
+    """Per row the total of the rows before it that are of earlier periods.
+
+    An earlier period first differs in one binary digit, where it has 0 and the row's own has 1.
+    """
+    found = np.zeros(len(k), np.int64)
+    for digit in range(int(k.max()).bit_length()):
+        order = np.argsort(k >> digit + 1, kind="stable")
+        alike, is_set = k[order] >> digit + 1, (k[order] >> digit & 1).astype(bool)
+        total = np.cumsum(np.where(is_set, 0, cnt[order]))
+        starts = np.searchsorted(alike, alike, "left")
+        found[order] += np.where(is_set, total - np.where(starts > 0, total[starts - 1], 0), 0)
+    return found
+
+
+def _within(groups: np.ndarray, cnt: np.ndarray) -> np.ndarray:
+    """Per row the total of the rows before it that are of its own group."""
+    order = np.argsort(groups, kind="stable")
+    before = np.cumsum(cnt[order]) - cnt[order]
+    out = np.empty(len(cnt), np.int64)
+    out[order] = before - before[np.searchsorted(groups[order], groups[order], "left")]
+    return out
+
+
+def _shares_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per owner and period the least and the greatest difference of its share from the earlier ones' in this partition."""
+    part, last, passed, tied = TaskContext.get().partitionId(), None, np.zeros(0, np.int64), (None, 0)
+    for batch in batches:
+        owners, *columns = (batch.column(c).to_numpy() for c in ("owner", "k", "value", "cnt", "n", "n_earlier"))
+        cuts = np.flatnonzero(np.diff(owners)) + 1
+        for owner, k, value, cnt, n, n_earlier in zip(*(np.split(c, cuts) for c in (owners, *columns))):
+            if not len(k):
+                continue
+            if owner[0] != last:
+                last, passed, tied = owner[0], np.zeros(0, np.int64), (None, 0)
+            passed = np.pad(passed, (0, max(0, k.max() + 1 - len(passed))))
+            here = passed[k] + _within(k, cnt)
+            before = (np.cumsum(passed) - passed)[k] + _earlier(k, cnt)
+            # equal values come by period, so those passed are all of earlier ones
+            ties = np.cumsum(np.append(0, value[1:] != value[:-1]))
+            equal = _within(ties, cnt) + np.where((ties == 0) & (value[0] == tied[0]), tied[1], 0)
+            apart = np.stack([here / n - (before - equal) / np.maximum(n_earlier, 1), (here + cnt) / n - before / np.maximum(n_earlier, 1)])
+            tied = value[-1], equal[-1] + cnt[-1]
+            passed += np.bincount(k, cnt, len(passed)).astype(np.int64)
+            order = np.argsort(k, kind="stable")
+            found, starts = np.unique(k[order], return_index=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(found), part, np.int32)), pa.array(np.full(len(found), last, np.int32)), pa.array(found.astype(np.int32)),
+                pa.array(np.minimum.reduceat(apart.min(axis=0)[order], starts)), pa.array(np.maximum.reduceat(apart.max(axis=0)[order], starts)),
+                pa.array(np.add.reduceat(cnt[order], starts)),
+            ], names=["part", "owner", "k", "low", "high", "passed"])
+
+
 def drift_from_earlier(values: DataFrame, by=VARIABLE, period: str = "week") -> DataFrame:
     """Two-sample Kolmogorov-Smirnov distance ``ks`` of each period's values from those of all earlier periods.
 
@@ -26,41 +83,30 @@ def drift_from_earlier(values: DataFrame, by=VARIABLE, period: str = "week") ->
     ``ks`` is NULL for the first period.  Repeated values count as often as they occur.
     """
     by = list(by)
-    counts = stage(value_counts(values, [*by, period]).withColumn("id", F.monotonically_increasing_id()), "period-values")
+    counts = stage(value_counts(values, [*by, period]), "period-values")
     in_order = Window.partitionBy(*by).orderBy(period)
     periods = stage(counts.groupBy(*by, period).agg(F.sum("cnt").alias("n")).select(
         *by, period, "n", (F.row_number().over(in_order) - 1).alias("k"), (F.dense_rank().over(Window.orderBy(*by)) - 1).alias("owner"),
         F.coalesce(F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_earlier"),
     ), "periods")
-    last, owners = periods.agg(F.coalesce(F.max("k"), F.lit(0)), F.coalesce(F.max("owner"), F.lit(0)) + 1).first()
-    digits = last.bit_length()
-    alone = 1 << digits + 1  # marks groups that hold a single period to be compared
-
-    def group(number):
-        return (F.col("owner") * (2 * alone) + number).cast("int")
-
-    def block(digit: int):
-        return F.lit(1 << digits - digit) + F.shiftright("k", digit)
-
-    def is_set(digit: int):
-        return F.shiftright("k", digit) % 2 == 1
-
-    own = group(F.lit(alone) + F.col("k"))
-    placed = join_small(counts, periods.select(*by, period, "k", "owner"), [*by, period])
-    holds = F.array_compact(F.array(own, *[F.when(~is_set(d), group(block(d))) for d in range(digits)]))
-    asks = F.array_compact(F.array(own, *[F.when(is_set(d), group(block(d) - 1)) for d in range(digits)]))
-    held = placed.select(F.explode(holds).alias("group"), F.col("value").alias("at"), "cnt").groupBy("group", "at").agg(F.sum("cnt").alias("n"))
-    bounds = placed.select("id", F.col("value").alias("at"), F.explode(asks).alias("group")).select(
-        "group", "at", F.explode(F.array(F.lit(BELOW), F.lit(UP_TO))).alias("kind"), "id", F.lit(0).cast("long").alias("n")
+    keys = ["owner", "value", "k"]
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = join_small(counts, periods, [*by, period]).select(*keys, "cnt", "n", "n_earlier")
+    swept = placed.repartitionByRange(partitions, "owner", "value").sortWithinPartitions(*keys).mapInArrow(
+        _shares_apart, "part int, owner int, k int, low double, high double, passed bigint"
     )
-    rows = held.select("group", "at", F.lit(VALUE).alias("kind"), F.lit(0).cast("long").alias("id"), "n").union(bounds)
-    is_own = F.col("group").bitwiseAND(F.lit(alone)) != 0
-    found = count_values(rows, owners * 2 * alone).groupBy("id", "kind").agg(
-        F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("here"), F.sum(F.when(is_own, 0).otherwise(F.col("count"))).alias("before")
+    swept = stage(swept, "shares-apart").groupBy("part", "owner", "k").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("passed").alias("passed")
     )
-    compared = join_small(found.join(counts.select("id", *by, period), "id"), periods, [*by, period])
-    apart = F.abs(F.col("here") / F.col("n") - F.try_divide("before", "n_earlier"))
-    return compared.groupBy(*by, period, "n", "n_earlier").agg(F.max(apart).alias("ks"))
+    # every period in every partition of its owner, also where it has no values
+    every = swept.select("part", "owner").distinct().join(periods, "owner").join(swept, ["part", "owner", "k"], "left")
+    parts_before = Window.partitionBy("owner", "k").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    periods_before = Window.partitionBy("owner", "part").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    shifted = every.withColumn("here", F.coalesce(F.sum("passed").over(parts_before), F.lit(0))).withColumn(
+        "before", F.coalesce(F.sum("here").over(periods_before), F.lit(0))
+    ).withColumn("shift", F.col("here") / F.col("n") - F.try_divide("before", "n_earlier"))
+    apart = F.greatest(F.abs(F.col("low") + F.col("shift")), F.abs(F.col("high") + F.col("shift")))
+    return shifted.groupBy(*by, period, "n", "n_earlier").agg(F.max(apart).alias("ks"))
 
 
 def weekly_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorscope.context import stage
 from sensorscope.plans import drift, line_charts, soft_sensor_checks, training_table, unusual_states
 from sensorscope.plans.soft_sensor import SRU_INPUTS
 from sensorscope.sources.tables import SRU_TARGET
@@ -53,6 +54,23 @@ def test_drift_of_many_periods(spark):
     assert drift.drift_from_earlier(nothing, ["v"]).count() == 0
 
 
+def test_values_are_stored_once_however_many_weeks_there_are(spark, monkeypatch):
+    stored = []
+
+    def counting(df, name):
+        out = stage(df, name)
+        stored.append(out.count())
+        return out
+
+    for module in ("plans.drift", "operators.sweep"):
+        monkeypatch.setattr(f"sensorscope.{module}.stage", counting)
+    rows = [("v", f"{week:02}", float(value)) for week in range(60) for value in range(week, week + 100)]
+    found = drift.drift_from_earlier(spark.createDataFrame(rows, "v string, week string, value double"), ["v"])
+    assert found.count() == 60
+    # besides the values at most a row per week and partition, and the weeks themselves
+    assert sum(stored) < 6000 + 60 * 10
+
+
 def test_distances_equal_those_from_each_covariance(spark, odd_dir):
     found = unusual_states.unusual_operating_states(spark, odd_dir).toPandas()
     for dataset, table, _, variables in unusual_states.SETUPS:

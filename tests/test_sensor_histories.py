@@ -37,6 +37,15 @@ def test_stuck_runs_cross_weeks_and_end_at_differing_values(spark):
     ]
 
 
+def test_stuck_runs_of_several_variables_come_from_the_same_rows(spark):
+    sunday = dt.datetime(2024, 1, 7, 22)
+    # made-up readings: x stands still over midnight, y only before it and with gaps, z has no value
+    rows = [("a", sunday + dt.timedelta(minutes=10 * i), 1.0, None if i % 2 else 2.0 + (i > 10), float("nan")) for i in range(24)]
+    readings = spark.createDataFrame(rows, "name string, Timestamp timestamp_ntz, x double, y double, z double")
+    got = sorted(tuple(r) for r in stuck_sensors.repeated_values(readings, ["name", "variable"], variables=["x", "y", "z"]).collect())
+    assert got == [("a", "x", rows[0][1], rows[23][1], 1.0, 24), ("a", "y", rows[0][1], rows[10][1], 2.0, 6), ("a", "y", rows[12][1], rows[22][1], 3.0, 6)]
+
+
 def test_each_input_is_taken_at_its_own_dead_time(spark, odd_dir):
     lags = {"FT501": 0, "FT503": 7, "TI516": 30}
     table = spark.read.parquet(os.path.join(odd_dir, "sru_readings.parquet"))

@@ -10,7 +10,7 @@ NULL, no NaN) and work per key group, so one plan covers every dataset and varia
 
 Repeated values are counted once per ``(group, value)`` before the expensive steps:
 three-decimal sensor readings and stuck sensors repeat a lot, and the map-side
-combine collapses them before any shuffle.  Quartiles and whiskers read these counts several times, so they are stored once.
+combine collapses them before any shuffle.  Box plots pass over the readings instead, which are never moved as a whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorscope.context import join_small, stage
-from sensorscope.operators.quantiles import quantiles_from_counts
+from sensorscope.operators.quantiles import quantiles_from_counts, quantiles_of_values
 
 HIST_BINS = 30
 GRID_POINTS = 200
@@ -138,17 +138,26 @@ def box_stats(long: DataFrame, keys) -> DataFrame:
     quartile itself if that value falls inside the box; outliers lie strictly outside.
     """
     keys = list(keys)
-    return box_stats_from_counts(stage(value_counts(long, keys), "value-counts"), keys)
+    return box_stats_of_stored(stage(long.select(*keys, "value"), "values"), keys)
+
+
+def box_stats_of_stored(long: DataFrame, keys) -> DataFrame:
+    """:func:`box_stats` of a table that is cheap to read three times."""
+    quart = stage(quantiles_of_values(long, keys, [0.25, 0.5, 0.75], names=["q1", "median", "q3"]), "quartiles")
+    return _boxes(long.withColumn("cnt", F.lit(1)), quart, list(keys))
 
 
 def box_stats_from_counts(counts: DataFrame, keys) -> DataFrame:
     """:func:`box_stats` from a ``(keys..., value, cnt)`` table of present values."""
     keys = list(keys)
-    quart = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+    return _boxes(counts, stage(quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75], names=["q1", "median", "q3"]), "quartiles"), keys)
+
+
+def _boxes(counts: DataFrame, quart: DataFrame, keys) -> DataFrame:
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).select(
         *keys, (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi")
     )
-    tails = counts.join(fences, keys).groupBy(*keys).agg(
+    tails = join_small(counts, fences, keys).groupBy(*keys).agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wl"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("_wh"),
         F.sum(F.when((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")), F.col("cnt")).otherwise(0)).alias("n_outliers"),
@@ -195,8 +204,7 @@ def outliers(long: DataFrame, keys, box: DataFrame | None = None) -> DataFrame:
     """Rows of ``long`` strictly outside their group's box-plot fences, with the fences."""
     keys = list(keys)
     if box is None:
-        counts = stage(value_counts(long, keys), "value-counts")
-        box = stage(quantiles_from_counts(counts, keys, [0.25, 0.75], names=["q1", "q3"]), "quartiles")
+        box = stage(quantiles_of_values(long, keys, [0.25, 0.75], names=["q1", "q3"]), "quartiles")
     f = fences(box, keys)
     joined = join_small(long, f, keys)
     return joined.where((F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high")))

@@ -1,6 +1,6 @@
 """Exact interpolated quantiles per group by selection, without sorting a group or holding it in one task.
 
-Two histograms close in on the ranks that a quantile reads.  The first has 65,536 buckets from one power
+Two histograms close in on the ranks that a quantile reads.  The first has up to 65,536 buckets from one power
 of two to the next.  Running sums over a group's buckets tell which of them hold a wanted rank, at most two
 per quantile.  Only the values in these are looked at again, now one by one.  Both steps shrink
 what moves before it is shuffled, so the same plan serves a week of one station and a table
@@ -17,19 +17,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Cuts a double to its leading 17 bits when multiplied in and taken out again.
-SPLITTER = 2.0**36 + 1
+from sensorscope.context import join_small, stage
+
+#: Leading bits of a value that make its bucket; fewer for single values, whose buckets are counted before they are moved.
+COUNTED_BITS, SINGLE_BITS = 17, 13
 #: Beyond this the product would overflow; such values are buckets of their own.
 LARGEST_SPLIT = 2.0**980
 
 
-def _bucket(value: Column) -> Column:
-    """The value rounded to 17 leading bits, which never turns the order of two values around."""
-    scaled = value * F.lit(SPLITTER)
+def _bucket(value: Column, bits: int) -> Column:
+    """The value rounded to its leading bits, which never turns the order of two values around."""
+    scaled = value * F.lit(2.0 ** (53 - bits) + 1)
     return F.when(F.abs(value) > LARGEST_SPLIT, value).otherwise(scaled + (value - scaled))
 
 
-def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value", weight: str = "cnt", names=None) -> DataFrame:
+def quantiles_of_values(values: DataFrame, keys, probs, value: str = "value", names=None) -> DataFrame:
+    """:func:`quantiles_from_counts` of a table with a row per reading, which is read twice and never moved as a whole.
+
+    The wanted buckets go to where the values are.  What a task holds depends on the number of buckets, not of readings.
+    """
+    return quantiles_from_counts(values, keys, probs, value, None, names)
+
+
+def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value", weight: str | None = "cnt", names=None) -> DataFrame:
     """``(keys..., n, <name per prob>...)`` from a ``(keys..., value, weight)`` table.
 
     ``counts`` holds present values, each ``(keys, value)`` once with a positive
@@ -38,8 +48,8 @@ def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value",
     keys = list(keys)
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    rows = counts.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("bigint").alias("_w"))
-    rows = rows.withColumn("_bucket", _bucket(F.col("_v")))
+    rows = counts.select(*keys, F.col(value).alias("_v"), (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"))
+    rows = rows.withColumn("_bucket", _bucket(F.col("_v"), COUNTED_BITS if weight else SINGLE_BITS))
     group = Window.partitionBy(*(keys or [F.lit(0)]))
     before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_w")).select(
@@ -49,7 +59,12 @@ def quantiles_from_counts(counts: DataFrame, keys, probs, value: str = "value",
     wanted = wanted.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bucket").alias("_of"), F.col("_lo").alias("_start"), "n")
     same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys] + [F.col("_bucket") == F.col("_of")]
     upto = F.sum("_w").over(Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
-    spans = rows.join(wanted, reduce(Column.__and__, same)).withColumn("_hi", F.col("_start") + upto).select(
+    if weight:
+        found = rows.join(wanted, reduce(Column.__and__, same))
+    else:
+        found = join_small(rows, stage(wanted, "quantile-buckets"), reduce(Column.__and__, same))
+        found = found.groupBy(*keys, "_bucket", "_start", "n", "_v").agg(F.sum("_w").alias("_w"))
+    spans = found.withColumn("_hi", F.col("_start") + upto).select(
         *keys, "n", "_v", (F.col("_hi") - F.col("_w")).alias("_lo"), "_hi"
     )
     aggs = [

@@ -8,9 +8,8 @@ NULL, no NaN) and work per key group, so one plan covers every dataset and varia
 * :func:`box_stats`: quartiles, whiskers and outlier counts (the box plot).
 * :func:`outliers`: the readings beyond the box-plot fences.
 
-Repeated values are counted once per ``(group, value)`` before the expensive steps:
-three-decimal sensor readings and stuck sensors repeat a lot, and the map-side
-combine collapses them before any shuffle.  Box plots pass over the readings instead, which are never moved as a whole.
+Readings are never moved or sorted as a whole, whether their values repeat or not.  Each step passes over them and
+joins what the step before found for their group, so only counts per bin, bucket or cell are shuffled.
 """
 
 from __future__ import annotations
@@ -28,23 +27,32 @@ from sensorscope.operators.quantiles import quantiles_from_counts, quantiles_of_
 
 HIST_BINS = 30
 GRID_POINTS = 200
+#: Cells to one bandwidth, and terms of the series that stands for the kernels of a cell.
+CELLS, TERMS = 16, 12
 
 
 def value_counts(long: DataFrame, keys) -> DataFrame:
     return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def histogram(long: DataFrame, keys, bins: int = HIST_BINS) -> DataFrame:
+def totals(long: DataFrame, keys) -> DataFrame:
+    """Number, deviation and extremes of each group's values, stored for :func:`histogram` and :func:`density`."""
+    return stage(long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_sd"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"),
+    ), "totals")
+
+
+def histogram(long: DataFrame, keys, bins: int = HIST_BINS, known: DataFrame | None = None) -> DataFrame:
     """``(keys..., bin, lower, upper, count)`` with every bin present, empty ones at 0.
 
     Edge i is ``lo + i * ((hi - lo) / bins)``; bins are closed on the left and the
     last on both sides.  A constant group spans value +- 0.5.  The bin of a value is
     ``floor((v - lo) / (hi - lo) * bins)``, moved by one where floating-point rounding
-    put it outside its edges, which reproduces NumPy's histogram exactly.
+    put it outside its edges, which reproduces NumPy's histogram exactly.  ``known`` are the groups' :func:`totals`.
     """
     keys = list(keys)
-    stats = long.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
-    stats = stats.select(
+    stats = (totals(long, keys) if known is None else known).select(
         *keys,
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
@@ -53,7 +61,7 @@ def histogram(long: DataFrame, keys, bins: int = HIST_BINS) -> DataFrame:
     def edge(i):
         return F.when(i == bins, F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_w"))
 
-    joined = join_small(value_counts(long, keys), stats, keys)
+    joined = join_small(long.select(*keys, "value"), stats, keys)
     raw = F.floor((F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(float(bins))).cast("int")
     idx = F.least(raw, F.lit(bins - 1))
     joined = joined.withColumn("_b", idx)
@@ -62,7 +70,7 @@ def histogram(long: DataFrame, keys, bins: int = HIST_BINS) -> DataFrame:
         "_b",
         F.when((F.col("value") >= edge(F.col("_b") + 1)) & (F.col("_b") != bins - 1), F.col("_b") + 1).otherwise(F.col("_b")),
     )
-    counts = joined.groupBy(*keys, F.col("_b").alias("bin")).agg(F.sum("cnt").alias("count"))
+    counts = joined.groupBy(*keys, F.col("_b").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     frame = stats.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = frame.join(counts, [*keys, "bin"], "left")
     return out.select(
@@ -73,24 +81,28 @@ def histogram(long: DataFrame, keys, bins: int = HIST_BINS) -> DataFrame:
     )
 
 
-def density(long: DataFrame, keys, points: int = GRID_POINTS, bins: int = HIST_BINS) -> DataFrame:
+def density(long: DataFrame, keys, points: int = GRID_POINTS, bins: int = HIST_BINS, known: DataFrame | None = None) -> DataFrame:
     """``(keys..., point, x, density, scaled_count)``: Gaussian KDE on an even grid.
 
     Bandwidth ``h = s * n^(-1/5)``; grid ``min + j (max - min) / (points - 1)``.
     ``scaled_count`` is the density times ``n * (max - min) / bins``, the curve drawn
-    over a histogram.  Groups with n < 2 or zero variance get no rows.
+    over a histogram.  Groups with n < 2 or zero variance get no rows.  ``known`` are the groups' :func:`totals`.
 
-    The sum over values is split across Spark partitions of the value-count table:
-    each task adds up its values' kernels on the grid with NumPy, and one aggregate
-    adds the partial sums.
+    Every value counts at every grid point, but those in a cell of ``h / CELLS`` do so together.  With z from the cell's
+    middle to the grid point and t to the value, in bandwidths, a kernel is ``exp(-z^2/2) exp(-t^2/2) exp(z t)``.  The
+    last factor is the series of ``z^k t^k / k!``, so a cell is known by its sums of ``exp(-t^2/2) t^k / k!``.  As t is at
+    most 1/32, the terms left out are below 1e-11 of a kernel up to 20 bandwidths away.
     """
     keys = list(keys)
-    stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_sd"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"),
-    ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
+    stats = (totals(long, keys) if known is None else known).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    joined = join_small(value_counts(long, keys), stats.select(*keys, "_h", "_min", "_max"), keys)
+    at = (F.col("value") - F.col("_min")) / F.col("_h")
+    placed = join_small(long.select(*keys, "value"), stats, keys).select(*keys, "_h", "_min", "_max", at.alias("_at"))
+    placed = placed.withColumn("_cell", F.rint(F.col("_at") * CELLS) / CELLS).withColumn("_t", F.col("_at") - F.col("_cell"))
+    terms = [F.exp(F.col("_t") * F.col("_t") * -0.5)]
+    for k in range(1, TERMS):
+        terms.append(terms[-1] * F.col("_t") / k)
+    cells = placed.groupBy(*keys, "_h", "_min", "_max", "_cell").agg(*[F.sum(term).alias(f"_m{k}") for k, term in enumerate(terms)])
     key_types = {f.name: f.dataType for f in long.schema.fields if f.name in keys}
     out_schema = T.StructType(
         [T.StructField(k, key_types[k]) for k in keys]
@@ -100,18 +112,17 @@ def density(long: DataFrame, keys, points: int = GRID_POINTS, bins: int = HIST_B
 
     def kernel_sums(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
             parts = []
             for gkey, g in pdf.groupby(keys, sort=False):
-                lo, hi, h = g["_min"].iloc[0], g["_max"].iloc[0], g["_h"].iloc[0]
-                grid = lo + j * ((hi - lo) / (points - 1))
-                x = g["value"].to_numpy(dtype=np.float64)
-                w = g["cnt"].to_numpy(dtype=np.float64)
+                grid = j * ((g["_max"].iloc[0] - g["_min"].iloc[0]) / (points - 1) / g["_h"].iloc[0])
                 acc = np.zeros(points)
-                for start in range(0, len(x), 4096):
-                    z = (grid[:, None] - x[None, start:start + 4096]) / h
-                    acc += np.exp(-0.5 * z * z) @ w[start:start + 4096]
+                for start in range(0, len(g), 512):
+                    some = g.iloc[start:start + 512]
+                    z = grid[:, None] - some["_cell"].to_numpy()
+                    series = np.zeros_like(z)
+                    for k in reversed(range(TERMS)):
+                        series = series * z + some[f"_m{k}"].to_numpy()
+                    acc += (np.exp(-0.5 * z * z) * series).sum(axis=1)
                 gkey = gkey if isinstance(gkey, tuple) else (gkey,)
                 part = pd.DataFrame({k: [v] * points for k, v in zip(keys, gkey)})
                 part["point"] = np.arange(points, dtype=np.int32)
@@ -120,7 +131,7 @@ def density(long: DataFrame, keys, points: int = GRID_POINTS, bins: int = HIST_B
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    sums = joined.mapInPandas(kernel_sums, out_schema).groupBy(*keys, "point").agg(F.sum("_s").alias("_s"))
+    sums = cells.mapInPandas(kernel_sums, out_schema).groupBy(*keys, "point").agg(F.sum("_s").alias("_s"))
     out = sums.join(stats, keys)
     x = F.col("_min") + F.col("point") * ((F.col("_max") - F.col("_min")) / F.lit(float(points - 1)))
     dens = F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,31 +149,28 @@ def distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the series, histogram, density and weekly boxes of every dataset and variable.
 
     Each part is stored partitioned by ``dataset`` and ``variable`` under
-    ``report/<part>``.  The timed long table feeds three parts, so it is kept in
-    memory (spilling to disk) for the run.  Returns one row per dataset, variable and
-    part with the number of stored rows.
+    ``report/<part>``.  The weekly boxes are made from the stored series.  Returns one row per
+    dataset, variable and part with the number of stored rows.
     """
-    series = weekly_long(spark, source_dir)
-    series.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        values = values_long(spark, source_dir)
-        keys = ["dataset", "variable"]
-        parts = {
-            "series": series.drop("week"),
-            "histogram": D.histogram(values, keys),
-            "density": D.density(values, keys),
-            "weekly_boxes": labelled(D.box_stats(series, [*keys, "week"])),
-        }
-        stored = {}
-        for part, df in parts.items():
-            stored[part] = write_table(df, output_path(spark, "report", part), partition_by=keys)
-        summary = [
-            df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(*keys, F.lit(part).alias("part"), "rows")
-            for part, df in stored.items()
-        ]
-        return _union(summary)
-    finally:
-        series.unpersist()
+    keys = ["dataset", "variable"]
+
+    def store(df: DataFrame, part: str) -> DataFrame:
+        return write_table(df, output_path(spark, "report", part), partition_by=keys)
+
+    values = values_long(spark, source_dir)
+    known = D.totals(values, keys)
+    series = store(series_long(spark, source_dir), "series")
+    weekly = series.select(*keys, week_start(TIME_COLUMN).alias("week"), "value")
+    stored = {
+        "series": series,
+        "histogram": store(D.histogram(values, keys, known=known), "histogram"),
+        "density": store(D.density(values, keys, known=known), "density"),
+        "weekly_boxes": store(labelled(D.box_stats_of_stored(weekly, [*keys, "week"])), "weekly_boxes"),
+    }
+    return _union([
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(*keys, F.lit(part).alias("part"), "rows")
+        for part, df in stored.items()
+    ])
 
 
 _WQ_VARS = '"ph", "Temp", "Cond", "DO", "Turbidity", "NO3"'

@@ -88,6 +88,29 @@ def test_csv_ingest_matches_python_parser(spark, data_dir):
             assert row.Notas == (None if note is None or note.strip(" ") in TOKENS else note)
 
 
+def test_odd_fields_of_csv_lines(spark):
+    # made-up lines: quotes, doubled quotes, a carriage return, missing tokens, too few and too many fields, no header
+    lines = spark.createDataFrame([
+        ("a", 1, "\ufeffph,Notas,Temp\r"), ("a", 2, '7.1,"a, ""b""",20\r'), ("a", 3, "NA, x ,1d"), ("a", 4, " 7.2 "), ("a", 5, ""),
+        ("a", 6, '"7,3","",.5,9'), ("a", 7, '7.4,"open,21'), ("b", 2, "7.5,x,22"),
+    ], "path string, line_no bigint, line string")
+    got = {(r.path, r.line_no): (r.ph, r.Notas, r.Temp) for r in csv_lines.typed_lines(lines).collect()}
+    assert got == {
+        ("a", 2): (7.1, 'a, "b"', 20.0), ("a", 3): (None, " x ", None), ("a", 4): (7.2, None, None), ("a", 5): (None, None, None),
+        ("a", 6): (None, None, 0.5), ("a", 7): (None, "21", None), ("b", 2): (None, None, None),
+    }
+
+
+def test_code_for_the_readings_of_a_line_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/csv_text_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is not there before the query runs
+    try:
+        csv_lines.typed_lines(lines).select("path", *csv_lines.READING_COLUMNS).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 0 < max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)) < 8000
+
+
 def test_malformed_lines_match_python_parser(spark, data_dir):
     src = f"{data_dir}/sf0.1"
     parsed = _python_parse(pd.read_parquet(f"{src}/csv_text_lines.parquet"))
